@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from contrail.functions.clock import clock_minutes, wrap_signed_minutes
 from contrail.functions.text import flight_date
-from contrail.operators.features import late_flag
+from contrail.operators.features import flight_features, late_flag
 from contrail.operators.lookups import label
 
 
@@ -63,6 +63,16 @@ def late_rate_by_origin(flights: DataFrame, airport_codes: DataFrame) -> DataFra
     )
 
 
+def overnight_legs(flights: DataFrame) -> DataFrame:
+    """Per airline, legs whose scheduled or actual duration is negative (they cross midnight)."""
+    f = flight_features(flights)
+    return f.groupBy("AIRLINE_ID").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("CRS_Total_Time") < 0, 1)).alias("negative_scheduled"),
+        F.count(F.when(F.col("Actual_Total_Time") < 0, 1)).alias("negative_actual"),
+    )
+
+
 def month_over_month_by_airline(flights: DataFrame) -> DataFrame:
     """Each airline-month next to the same airline's previous month."""
     cur = late_counts(flights.where(F.col("MONTH").isNotNull()), ["AIRLINE_ID", "MONTH"]).select(

@@ -130,6 +130,10 @@ def late_rate_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.late_rate_by_origin(_f(spark, tables_dir), lookup(spark, tables_dir, "airport_codes"))
 
 
+def overnight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.overnight_legs(_f(spark, tables_dir))
+
+
 def month_over_month_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.month_over_month_by_airline(_f(spark, tables_dir))
 
