@@ -46,13 +46,34 @@ def _pairable(flights: DataFrame) -> DataFrame:
     return flights.where(cond)
 
 
-def _pair_sides(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct arriving-leg and departing-leg values per key, each with its multiplicity."""
+def _with_hours(flights: DataFrame) -> DataFrame:
     legs = _pairable(flights)
     if "CRS_Arr_Time_f" not in legs.columns:
         legs = legs.withColumn("CRS_Arr_Time_f", clock_hours("CRS_ARR_TIME"))
     if "CRS_Dep_Time_f" not in legs.columns:
         legs = legs.withColumn("CRS_Dep_Time_f", clock_hours("CRS_DEP_TIME"))
+    return legs
+
+
+def _arriving(legs: DataFrame) -> DataFrame:
+    return (
+        legs.where(F.col("CRS_Arr_Time_f").isNotNull())
+        .groupBy(*PAIR_KEYS, "DEST_AIRPORT_ID", "CRS_Arr_Time_f")
+        .agg(F.count(F.lit(1)).alias("n_first"))
+    )
+
+
+def _departing(legs: DataFrame) -> DataFrame:
+    return (
+        legs.where(F.col("CRS_Dep_Time_f").isNotNull())
+        .groupBy(*PAIR_KEYS, "ORIGIN_AIRPORT_ID", "CRS_Dep_Time_f")
+        .agg(F.count(F.lit(1)).alias("n_second"))
+    )
+
+
+def _pair_sides(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct arriving-leg and departing-leg values per key, each with its multiplicity."""
+    legs = _with_hours(flights)
     first = (
         legs.where(F.col("CRS_Arr_Time_f").isNotNull())
         .groupBy(*PAIR_KEYS, "DEST_AIRPORT_ID", "CRS_Arr_Time_f")
@@ -73,6 +94,15 @@ def pair_groups(flights: DataFrame) -> DataFrame:
     gives :func:`leg_pairs`; counting reports can use ``n`` directly.
     """
     first, second = _pair_sides(flights)
+    return _join_sides(first, second)
+
+
+def pair_groups_between(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
+    """:func:`pair_groups` for pairs whose first leg is from ``first_legs`` and second from ``second_legs``."""
+    return _join_sides(_arriving(_with_hours(first_legs)), _departing(_with_hours(second_legs)))
+
+
+def _join_sides(first: DataFrame, second: DataFrame) -> DataFrame:
     a, b = first.alias("a"), second.alias("b")
     cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in PAIR_KEYS]
     cond.append(F.col("a.CRS_Arr_Time_f") < F.col("b.CRS_Dep_Time_f"))

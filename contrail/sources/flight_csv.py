@@ -48,11 +48,24 @@ def _valid_row(corrupt: Column, trailing: Column) -> Column:
     return corrupt.isNull() & trailing.isNull()
 
 
+def _every_field_read() -> Column:
+    """A condition that is always true but refers to all 22 fields.
+
+    It keeps every field in the scan's required schema, so the parser
+    converts (and validates) each one whatever the query projects; the
+    optimizer cannot fold it away because it does not know the value range.
+    """
+    flags = [F.col(c).isNull().cast("int") for c in FLIGHT_COLUMNS + [TRAILING_FIELD]]
+    return F.greatest(*flags) <= 1
+
+
 def read_flight_csv_raw(spark: SparkSession, paths: str | list[str], header: bool) -> DataFrame:
     """Every parsed line with the corrupt-record and trailing columns and the source file name.
 
-    Referencing the corrupt-record column makes the parser convert every
-    field, so a malformed value anywhere in the line is seen.
+    The CSV reader converts only the columns a plan requires, so a malformed
+    value in a column no later step reads would not mark its line corrupt.
+    :func:`read_flight_csv` therefore makes its validity filter depend on
+    every field (:func:`_every_field_read`).
     """
     df = spark.read.csv(paths, schema=PARSE_SCHEMA, header=header, enforceSchema=True, **CSV_OPTIONS)
     return df.withColumn("_file", F.col("_metadata.file_name"))
@@ -66,7 +79,7 @@ def read_flight_csv(spark: SparkSession, paths: str | list[str], header: bool, w
     names the file each row came from.
     """
     raw = read_flight_csv_raw(spark, paths, header)
-    valid = raw.where(_valid_row(F.col(CORRUPT_FIELD), F.col(TRAILING_FIELD)))
+    valid = raw.where(_valid_row(F.col(CORRUPT_FIELD), F.col(TRAILING_FIELD)) & _every_field_read())
     cols = ([F.col("_file").alias("src_file")] if with_file else []) + [F.col(c) for c in FLIGHT_COLUMNS]
     return valid.select(*cols)
 
@@ -98,18 +111,25 @@ def union_by_position(tables: list[DataFrame]) -> DataFrame:
 # Numbered lines and line classification
 
 
-def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(file_name, line_no, line) for every line of the files, empty lines included.
-
-    ``line`` keeps a trailing CR if the file has CRLF ends.
-    """
-    scan = spark.read.text(paths).select(
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text lines with the file split each came from and a per-task increasing id."""
+    return spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+
+
+def number_scanned_lines(scan: DataFrame) -> DataFrame:
+    """Line numbers for a scan made by :func:`scan_lines` (or the same columns from a file stream).
+
+    Within one task a split's lines are consecutive and in file order, so a
+    line's number is its id minus the split's first id, plus the lines of
+    the file's earlier splits.  Only the per-split counts are aggregated and
+    windowed; the lines themselves are never shuffled.
+    """
     blocks = scan.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
@@ -120,6 +140,14 @@ def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 
+def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file_name, line_no, line) for every line of the files, empty lines included.
+
+    ``line`` keeps a trailing CR if the file has CRLF ends.
+    """
+    return number_scanned_lines(scan_lines(spark, paths))
+
+
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
