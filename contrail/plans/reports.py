@@ -307,3 +307,69 @@ def late_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_delay_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.arrival_delay_regression(_f(spark, tables_dir))
+
+
+# Building blocks on their own ------------------------------------------------------------
+
+CLOCK_AND_TAXI = ["CRS_DEP_TIME", "DEP_TIME", "TAXI_OUT", "WHEELS_OFF", "WHEELS_ON", "TAXI_IN", "CRS_ARR_TIME", "ARR_TIME"]
+
+
+def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clock and taxi columns of every leg, in the given order (a pruned Parquet scan)."""
+    return _f(spark, tables_dir).select(*CLOCK_AND_TAXI)
+
+
+def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg with one appended derived column: the scheduled departure in hours."""
+    from contrail.functions.clock import clock_hours
+
+    return _f(spark, tables_dir).withColumn("CRS_Dep_Time_f", clock_hours("CRS_DEP_TIME"))
+
+
+def project_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leg pairs through aliased table references, joined row by row."""
+    return legs.leg_pairs_rowwise(_f(spark, tables_dir))
+
+
+def filter_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs whose scheduled arrival clock (in hours) is before their scheduled departure clock."""
+    from pyspark.sql import functions as F
+
+    f = features.with_clock_hours(_f(spark, tables_dir))
+    return f.where(F.col("CRS_Arr_Time_f") < F.col("CRS_Dep_Time_f")).select(
+        "FL_DATE", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", "CRS_Dep_Time_f", "CRS_Arr_Time_f"
+    )
+
+
+def elapsed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled and actual trip durations of every leg, arrival minus departure in float32."""
+    f = features.flight_features(_f(spark, tables_dir))
+    return f.select("CRS_Dep_Time_f", "CRS_Arr_Time_f", "CRS_Total_Time", "Dep_Time_f", "Arr_Time_f", "Actual_Total_Time")
+
+
+def late_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg's scheduled and actual arrival hours and its late flag."""
+    f = features.flight_features(_f(spark, tables_dir))
+    return f.select("CRS_Arr_Time_f", "Arr_Time_f", "late")
+
+
+def longer_trip_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg's scheduled and actual durations and its longer-trip flag."""
+    f = features.flight_features(_f(spark, tables_dir))
+    return f.select("CRS_Total_Time", "Actual_Total_Time", "longerTT")
+
+
+def apply_scalar_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user function applied to every leg through an Arrow-batched pandas UDF.
+
+    The function is defined inside the runner so it travels to the Python
+    workers by value, without the package having to be installed there.
+    """
+    from pyspark.sql import types as T
+
+    def minutes_of_day(hhmm):
+        """HHMM values (a pandas Series) to minutes of the day."""
+        return (hhmm // 100) * 60 + hhmm % 100
+
+    df = _f(spark, tables_dir).select("CRS_DEP_TIME")
+    return features.apply_scalar_udf(df, "CRS_Dep_Minutes", minutes_of_day, T.LongType(), "CRS_DEP_TIME")

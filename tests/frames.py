@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "contrail" / "operators" / "sql"
+LIBRARY = Path(__file__).resolve().parent.parent / "contrail"
+SQL_DIRS = [LIBRARY / "operators" / "sql", LIBRARY / "sources" / "sql", LIBRARY / "plans" / "sql"]
+SQL_DIR = SQL_DIRS[0]
 
 TABLES = [
     "flights",
@@ -41,8 +43,16 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def sql_names() -> list[str]:
+    return sorted({p.stem for d in SQL_DIRS for p in d.glob("*.sql")})
+
+
 def oracle_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for d in SQL_DIRS:
+        path = d / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def _norm(v, digits: int):
