@@ -24,16 +24,17 @@ def dedupe_flights(flights: DataFrame) -> DataFrame:
 def latest_per_key(flights: DataFrame, key: list[str] = LEG_KEY, order: str = "loaded_at") -> DataFrame:
     """For each natural key the row with the greatest ``loaded_at``.
 
-    ``max`` of a struct led by ``loaded_at`` (remaining columns break ties)
-    is associative, commutative and idempotent: Spark pre-reduces it in
-    every task before the shuffle, and merging deliveries in any order, or
-    merging one again, yields the same table.  NULL key parts group
-    together.
+    Rows of a key are ranked by ``loaded_at`` (latest first) and then by
+    every other column, so exact repeats collapse and even two different
+    rows loaded at the same instant resolve the same way every time: merging
+    deliveries in any order, or merging one again, yields the same table.
+    NULL key parts group together.  Spark plans the ``row_number() = 1``
+    filter with a map-side group limit, so every task sends at most one row
+    per key into the shuffle, however many copies a hot key has.
     """
     others = [c for c in flights.columns if c not in key and c != order]
-    packed = F.struct(F.col(order), *[F.col(c) for c in others]).alias("_latest")
-    merged = flights.groupBy(*key).agg(F.max(packed).alias("_latest"))
-    return merged.select(*[F.col(c) if c in key else F.col(f"_latest.{c}") for c in flights.columns])
+    w = Window.partitionBy(*key).orderBy(F.col(order).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in others])
+    return flights.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_deliveries(target: DataFrame | None, delivery: DataFrame, key: list[str] = LEG_KEY) -> DataFrame:

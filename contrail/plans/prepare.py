@@ -2,13 +2,16 @@
 
 Steps, as one lazy plan per output:
 
-1. Read every file as text with its file name and line numbers
-   (:func:`contrail.sources.flight_csv.number_lines`); files that start with a
-   header (April files) skip their first line, the others keep it as data.
-2. Parse every line with Spark's CSV parser under the declared 22-field
-   schema; the empty trailing field is dropped, and lines that do not parse
-   are written to a quarantine folder with file name, line number and text.
-3. Combine the months by column position, repeats kept.
+1. Read the files with Spark's CSV reader under the declared 22-field
+   schema: files that start with a header (April files) with
+   ``header=True``, the others without.  The empty trailing field is
+   dropped and only lines whose every field parses are kept.
+2. Combine the months by column position, repeats kept.
+3. Report the lines that do not parse: a second pass reads the files as
+   numbered text (:func:`contrail.sources.flight_csv.number_lines`) and
+   writes every bad line with its file name, line number and text to a
+   quarantine folder.  That pass only writes bad lines; the pairs never
+   wait for it.
 4. Derive the scheduled clock hours and pair the legs (the self-join of
    :func:`contrail.operators.legs.leg_pairs`).
 5. Write the pairs as CSV with a header into a new folder; an existing folder
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.legs import PAIR_COLUMNS, leg_pairs
 from contrail.session import path_exists
-from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_lines
+from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_lines, read_flight_files
 from contrail.sources.sinks import read_csv, write_csv
 from pyspark.sql import types as T
 
@@ -83,11 +86,11 @@ def prepare_flights(
     for p in (pairs_path, quarantine_path):
         if p and path_exists(spark, p):
             raise FileExistsError(f"output folder already exists: {p}")
-    lines = monthly_lines(spark, header_paths, headerless_paths)
+    rows = read_flight_files(spark, header_paths, headerless_paths)
+    write_csv(leg_pairs(rows).select(*PAIR_COLUMNS), pairs_path, files=files)
     if quarantine_path:
+        lines = monthly_lines(spark, header_paths, headerless_paths)
         write_csv(bad_lines(lines, header_files=F.col("has_header")), quarantine_path)
-    rows = lines_to_rows(lines, header_files=F.col("has_header"))
-    write_csv(leg_pairs(rows).select(*PAIR_COLUMNS), pairs_path, files=files)
     return PreparedFlights(pairs_path, quarantine_path)
 
 

@@ -2,7 +2,8 @@
 
 Spark's CSV writer is configured so a round trip keeps every value: NULL is
 written as ``\\N`` (so it stays apart from the empty string), timestamps keep
-microseconds, quotes are escaped by doubling.  Output folders must not exist:
+microseconds, quotes are escaped by doubling, and leading or trailing spaces
+are kept (the writer trims them by default).  Output folders must not exist:
 writes use ``errorifexists`` so a job never mixes its files with another run's.
 """
 
@@ -21,6 +22,8 @@ WRITE_OPTIONS = {
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 READ_OPTIONS = {
@@ -30,6 +33,8 @@ READ_OPTIONS = {
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
