@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,28 +35,24 @@ def schedule_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def _encoder_stages(one_hot: bool = True):
-    stages = [
+def _encoder_stages(categorical: list[str] = CATEGORICAL):
+    """Index and one-hot encode the categorical columns, then assemble them with the numeric ones."""
+    return [
         StringIndexer(
-            inputCols=CATEGORICAL,
-            outputCols=[f"{c}_idx" for c in CATEGORICAL],
+            inputCols=categorical,
+            outputCols=[f"{c}_idx" for c in categorical],
             handleInvalid="keep",
             stringOrderType="alphabetAsc",
-        )
+        ),
+        OneHotEncoder(
+            inputCols=[f"{c}_idx" for c in categorical],
+            outputCols=[f"{c}_vec" for c in categorical],
+            handleInvalid="keep",
+        ),
+        VectorAssembler(
+            inputCols=[f"{c}_vec" for c in categorical] + NUMERIC, outputCol="features", handleInvalid="keep"
+        ),
     ]
-    if one_hot:
-        stages.append(
-            OneHotEncoder(
-                inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                handleInvalid="keep",
-            )
-        )
-        inputs = [f"{c}_vec" for c in CATEGORICAL] + NUMERIC
-    else:
-        inputs = [f"{c}_idx" for c in CATEGORICAL] + NUMERIC
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    return stages
 
 
 def _split(df: DataFrame, train_months, test_months) -> tuple[DataFrame, DataFrame]:
@@ -86,21 +82,49 @@ def late_classifier(flights: DataFrame, train_months=(4, 5), test_months=(6,)) -
     )
 
 
-def arrival_delay_regression(flights: DataFrame, train_months=(4, 5), test_months=(6,)) -> DataFrame:
-    """Gradient-boosted trees for arrival delay minutes; test RMSE next to that of the training mean."""
+def arrival_delay_regression(
+    flights: DataFrame,
+    train_months=(4, 5),
+    test_months=(6,),
+    reg_params=(1.0, 10.0, 30.0, 100.0),
+) -> DataFrame:
+    """Ridge regression of arrival delay minutes; test RMSE next to that of the training mean.
+
+    Delays are noisy and heavy-tailed, and most of what schedules explain is
+    additive (airline, airports, hour of day), so a regularised linear model
+    on one-hot features generalises to a new month better than deep trees.
+    The regularisation strength is chosen on time order within the training
+    months (fit on the earlier ones, score on the last), then the model is
+    refit on all training months.
+    """
     spark = flights.sparkSession
     d = wrap_signed_minutes(clock_minutes("ARR_TIME") - clock_minutes("CRS_ARR_TIME"))
     data = schedule_features(flights.withColumn("label", d.cast("double"))).where(
         F.col("label").isNotNull() & F.col("MONTH").isNotNull()
     )
+    data = data.withColumns(
+        {
+            "dep_hour": F.floor(F.col("CRS_DEP_TIME") / 100).cast("int"),
+            "arr_hour": F.floor(F.col("CRS_ARR_TIME") / 100).cast("int"),
+        }
+    )
     train, test = _split(data, train_months, test_months)
     train = train.cache()
     mean = train.agg(F.avg("label")).first()[0]
-    pipeline = Pipeline(
-        stages=_encoder_stages(one_hot=False)
-        + [GBTRegressor(maxIter=30, maxDepth=5, maxBins=400, seed=7)]
-    )
-    model = pipeline.fit(train)
+
+    def ridge(reg: float) -> Pipeline:
+        return Pipeline(
+            stages=_encoder_stages(CATEGORICAL + ["dep_hour", "arr_hour"])
+            + [LinearRegression(maxIter=100, regParam=reg, elasticNetParam=0.0)]
+        )
+
+    reg = reg_params[0]
+    if len(train_months) > 1 and len(reg_params) > 1:
+        fit_part, check_part = _split(train, train_months[:-1], train_months[-1:])
+        scorer = RegressionEvaluator(metricName="rmse")
+        scores = {r: scorer.evaluate(ridge(r).fit(fit_part).transform(check_part)) for r in reg_params}
+        reg = min(scores, key=scores.get)
+    model = ridge(reg).fit(train)
     scored = model.transform(test).cache()
     rmse = RegressionEvaluator(metricName="rmse").evaluate(scored)
     baseline = scored.agg(
