@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.lookups import MAX_BROADCAST_ROWS
 from contrail.session import checkpoint_root
 
 O, D = "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID"
@@ -104,17 +105,19 @@ def connected_components(flights: DataFrame) -> DataFrame:
 def traffic_rank(
     flights: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 200,
+    tol: float = 1e-9,
+    max_iter: int = 300,
     cut_every: int = 5,
 ) -> DataFrame:
     """PageRank over the leg-weighted route graph, with dangling airports spread uniformly.
 
     rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N), where
     ``dangling`` is the rank held by airports without departures.  Power
-    iteration until the L1 change drops below ``tol``.  The edge table is
-    bounded by airport pairs; the two scalars read per step (dangling mass and
-    change) are single numbers.
+    iteration until the L1 change of a step drops below ``tol`` (the error
+    left is then below tol * d / (1 - d)).  The edge table is bounded by
+    airport pairs.  Each step is materialised (cached) and measured with one
+    small job that returns two numbers, the change and the dangling mass;
+    every ``cut_every`` steps the ranks are checkpointed to cut the lineage.
     """
     edges = weighted_edges(flights)
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
@@ -128,28 +131,38 @@ def traffic_rank(
     )
     n = nodes.count()
     if n == 0:
-        return nodes.select("airport_id", F.lit(0.0).alias("rank"))
+        return nodes.select(F.col("airport_id").cast("int"), F.lit(0.0).alias("rank"))
     ranks = _cut(nodes.select("airport_id", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    # Rank and flow tables hold one row per airport: with that count checked,
+    # they are broadcast and a step shuffles only its per-airport sums.
+    small = F.broadcast if n <= MAX_BROADCAST_ROWS else (lambda df: df)
+    for step in range(1, max_iter + 1):
+        # Each step reads the previous ranks exactly once, so the plan grows
+        # linearly between checkpoints.
+        prev = small(ranks)
         flow = (
-            ranks.join(transitions, ranks["airport_id"] == transitions["src"])
+            transitions.join(prev, prev["airport_id"] == transitions["src"])
             .groupBy(F.col("dst").alias("airport_id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, "airport_id", "left").select(
+        new = nodes.join(small(flow), "airport_id", "left").select(
             "airport_id",
             "has_out",
             (F.lit(base) + damping * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_old"),
         )
-        new = _cut(new) if i % cut_every == 0 else new.cache()
-        summary = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.select("airport_id", "has_out", "rank")
+        new = _cut(new) if step % cut_every == 0 else new.cache()
+        summary = (
+            new.join(small(ranks.select("airport_id", F.col("rank").alias("_old"))), "airport_id")
+            .agg(
+                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+            )
+            .first()
+        )
+        ranks.unpersist()
+        ranks = new
         dangling = summary["dangling"] or 0.0
         if summary["delta"] < tol:
             break

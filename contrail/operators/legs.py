@@ -167,22 +167,20 @@ def leg_pair_counts_by_airline(flights: DataFrame) -> DataFrame:
     )
 
 
-def _dated_legs(flights: DataFrame, co_locate: bool = False) -> DataFrame:
+def _dated_legs(flights: DataFrame) -> DataFrame:
     """Distinct rows with a readable date and a registration, both normalised.
 
-    With ``co_locate`` the rows are hash-partitioned by (date, aircraft)
-    before the distinct: that partitioning already satisfies both the
-    distinct and a later window or join keyed by (date, aircraft), so the
-    whole job shuffles the rows once instead of twice.
+    The distinct runs as a partial aggregation in every task before its
+    shuffle, so repeated deliveries collapse where they are read: even a
+    group of copies holding a large share of all rows never reaches one task
+    whole.
     """
-    legs = (
+    return (
         flights.withColumn("_date", flight_date("FL_DATE"))
         .withColumn("_tail", clean_tail("TAIL_NUM"))
         .where(F.col("_date").isNotNull() & F.col("_tail").isNotNull())
+        .distinct()
     )
-    if co_locate:
-        legs = legs.repartition("_date", "_tail")
-    return legs.distinct()
 
 
 def leg_connections(flights: DataFrame) -> DataFrame:
@@ -228,7 +226,7 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     The window is partitioned by (date, aircraft), so a partition holds one
     aircraft-day: a handful of legs however large the table grows.
     """
-    legs = _dated_legs(flights, co_locate=True).withColumns(
+    legs = _dated_legs(flights).withColumns(
         {"_dep": clock_minutes("CRS_DEP_TIME"), "_arr": clock_minutes("CRS_ARR_TIME")}
     )
     w = Window.partitionBy("_date", "_tail").orderBy(

@@ -175,15 +175,12 @@ def heavy_routes(flights: DataFrame, min_share: float = 0.01) -> DataFrame:
     Route counts come from a partial aggregation (one row per route and
     task before the shuffle), so they are exact at no extra cost: the
     number of routes is bounded by the airport pairs, not by the legs.  The
-    total is taken from the same per-route result.
+    leg total is one number from a global partial aggregation; the threshold
+    is then a plain filter, so no task ever sees all routes.
     """
     counts = flights.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("flights"))
-    total = F.sum("flights").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("flights") >= F.lit(min_share) * F.col("_total"))
-        .select(*ROUTE, "flights")
-    )
+    total = flights.agg(F.count(F.lit(1))).first()[0]
+    return counts.where(F.col("flights") >= F.lit(min_share * total)).select(*ROUTE, "flights")
 
 
 def route_distance_consistency(flights: DataFrame) -> DataFrame:
