@@ -20,8 +20,20 @@ from contrail.functions.text import after_last_colon, before_last_colon
 MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    For a stored table (a lookup) counting up to ``max_rows + 1`` rows is
+    cheap.  A table computed from large inputs (per-route statistics, per-
+    split line counts) is first checkpointed with ``materialize=True``, so
+    the count and the join read the small stored result instead of
+    computing it twice.
+    """
+    if materialize:
+        from contrail.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

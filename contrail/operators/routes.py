@@ -148,7 +148,7 @@ def block_speed_outliers(flights: DataFrame, z_limit: float = 3.0, min_rows: int
             "_sd",
         )
     )
-    stats = broadcast_if_small(stats)
+    stats = broadcast_if_small(stats, materialize=True)
     joined = legs.join(
         stats,
         (legs["ORIGIN_AIRPORT_ID"] == stats["_o"]) & (legs["DEST_AIRPORT_ID"] == stats["_d"]),

@@ -135,7 +135,9 @@ def number_scanned_lines(scan: DataFrame) -> DataFrame:
     offsets = blocks.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = scan.join(broadcast_if_small(offsets), ["_path", "_block"])
+    # One row per file split (a path and three numbers): materialised once,
+    # then broadcast while it stays under a million splits.
+    numbered = scan.join(broadcast_if_small(offsets, max_rows=1_000_000, materialize=True), ["_path", "_block"])
     line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
