@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contrail.schemas import FLIGHT_COLUMNS
 from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_scanned_lines
-from contrail.streaming.jobs import _overwrite_batch, run_available
+from contrail.streaming.jobs import overwrite_batch, run_available
 
 # Files whose name starts with an April month carry a header line.
 APRIL_FILES = r"^\d{4}-04-"
@@ -53,8 +53,8 @@ def ingest_flight_files(
         scanned = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
         lines = number_scanned_lines(scanned).withColumn("has_header", F.col("file_name").rlike(header_files))
         rows = lines_to_rows(lines, header_files=F.col("has_header"), with_file=True)
-        _overwrite_batch(rows, table, batch_id, partition_by=["MONTH"])
-        _overwrite_batch(bad_lines(lines, header_files=F.col("has_header")), quarantine, batch_id)
+        overwrite_batch(rows, table, batch_id, partition_by=["MONTH"])
+        overwrite_batch(bad_lines(lines, header_files=F.col("has_header")), quarantine, batch_id)
         scanned.unpersist()
 
     query = (

@@ -66,16 +66,3 @@ LOOKUP_SCHEMA = T.StructType(
 LOOKUP_DDL = "Code INT, Description STRING"
 
 LOOKUP_TABLES = ["weekday_codes", "month_codes", "quarter_codes", "airport_codes", "airline_codes"]
-
-# Weekday code lookup as published with the monthly files: Monday = 1 ... Sunday = 7,
-# 9 = Unknown; there is no code 8.
-WEEKDAY_CODES = [
-    (1, "Monday"),
-    (2, "Tuesday"),
-    (3, "Wednesday"),
-    (4, "Thursday"),
-    (5, "Friday"),
-    (6, "Saturday"),
-    (7, "Sunday"),
-    (9, "Unknown"),
-]

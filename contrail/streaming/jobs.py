@@ -24,15 +24,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.operators.features import flight_features
+from contrail.operators.features import flight_features, late_flag
 from contrail.operators.legs import PAIR_COLUMNS, pair_groups_between
 from contrail.operators.quality import latest_per_key
 from contrail.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
-from contrail.session import path_exists
+from contrail.session import is_local, local_path, path_exists
 from contrail.sources.flight_csv import quarantine_lines
-from pyspark.sql import types as T
 
 LINE_SCHEMA = T.StructType(
     [
@@ -66,7 +66,7 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch into its own partition; a replay of the batch overwrites it."""
     (
         df.withColumn("batch", F.lit(batch_id))
@@ -103,8 +103,6 @@ def stream_late_counts_by_airline(spark: SparkSession, paths: StreamPaths, avail
     The state holds one row per airline; the result table is replaced by the
     full current counts after every batch.
     """
-    from contrail.operators.features import late_flag
-
     counts = (
         late_flag(flight_stream(spark, paths.source))
         .groupBy("AIRLINE_ID")
@@ -182,8 +180,8 @@ def stream_leg_pairs(
         for p in parts[1:]:
             groups = groups.unionByName(p)
         pairs = groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*PAIR_COLUMNS)
-        _overwrite_batch(pairs, paths.output, batch_id)
-        _overwrite_batch(new, legs_table, batch_id)
+        overwrite_batch(pairs, paths.output, batch_id)
+        overwrite_batch(new, legs_table, batch_id)
         new.unpersist()
 
     writer = flight_stream(spark, paths.source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
@@ -225,8 +223,6 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
 
 def _list_versions(spark: SparkSession, table: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    from contrail.session import is_local, local_path
-
     root = table if not is_local(table) else "file://" + local_path(table)
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

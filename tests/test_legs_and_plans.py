@@ -1,7 +1,6 @@
 """Leg pairing on a hand-made table, and the shape of the physical plans."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from contrail.operators import legs, lookups, summaries
 from contrail.operators.features import flight_features

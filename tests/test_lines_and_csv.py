@@ -1,7 +1,5 @@
 """Raw lines, CSV files and CSV output: validity rules, exact line numbers, round trips."""
 
-import csv
-import io
 import os
 
 import pytest

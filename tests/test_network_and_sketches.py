@@ -3,7 +3,6 @@
 from collections import defaultdict, deque
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import graph, sketches
