@@ -256,3 +256,28 @@ def aircraft_utilization(flights: DataFrame) -> DataFrame:
         F.sum("_block").cast("long").alias("block_minutes"),
         F.countDistinct("AIRLINE_ID").alias("airlines"),
     )
+
+
+def turnaround_by_airport(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Scheduled ground time of aircraft turning at each airport: turns, minimum, median, 90th percentile.
+
+    A turn is a rotation step whose previous leg arrived where this one
+    leaves.  Percentiles come from the mergeable ``percentile_approx``
+    summary (rank error about 1/accuracy), so the hub's many turns are
+    summarised per task before the shuffle.
+    """
+    turns = aircraft_rotations(flights).where(
+        (F.col("seq") > 1) & (F.col("prev_dest") == F.col("ORIGIN_AIRPORT_ID"))
+    )
+    q = F.percentile_approx("ground_min", [0.5, 0.9], accuracy)
+    return (
+        turns.groupBy(F.col("ORIGIN_AIRPORT_ID").alias("airport_id"))
+        .agg(F.count(F.lit(1)).alias("turns"), F.min("ground_min").alias("min_ground"), q.alias("_q"))
+        .select(
+            "airport_id",
+            "turns",
+            "min_ground",
+            F.col("_q")[0].cast("int").alias("p50_ground"),
+            F.col("_q")[1].cast("int").alias("p90_ground"),
+        )
+    )

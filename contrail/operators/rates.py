@@ -229,3 +229,16 @@ def cumulative_flights_by_airline(flights: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("AIRLINE_ID").orderBy("FL_DATE").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative", F.sum("flights").over(w))
+
+
+def flight_number_reliability(flights: DataFrame) -> DataFrame:
+    """Per airline flight number: legs, cancellations, legs with a known late flag, late legs, shares."""
+    counts = late_flag(flights).groupBy("AIRLINE_ID", "FL_NUM").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("DEP_TIME").isNull(), 1)).alias("cancelled"),
+        F.count("late").alias("known"),
+        F.count(F.when(F.col("late") == 1, 1)).alias("late_flights"),
+    )
+    return counts.withColumns(
+        {"late_rate": _rate("late_flights", "known"), "cancel_rate": _rate("cancelled", "flights")}
+    )

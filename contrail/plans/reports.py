@@ -40,6 +40,14 @@ def leg_pair_counts_by_airline(spark: SparkSession, tables_dir: str) -> DataFram
     return legs.leg_pair_counts_by_airline(_f(spark, tables_dir))
 
 
+def turnaround_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.turnaround_by_airport(_f(spark, tables_dir))
+
+
+def flight_number_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.flight_number_reliability(_f(spark, tables_dir))
+
+
 def leg_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legs.leg_connections(_f(spark, tables_dir))
 

@@ -138,3 +138,23 @@ def test_sample_law(spark, sf001):
         assert abs(kept.get(k, 0) - 0.01 * n) <= 4 * np.sqrt(0.0099 * n) + 1
     s2 = sketches.sample_legs(fl, 0.01, seed=2)
     assert s1.exceptAll(s2).count() > 0
+
+
+def test_turnaround_percentiles_within_rank_error(spark, sf001):
+    from contrail.operators import legs
+
+    fl = flights(spark, sf001)
+    rot = legs.aircraft_rotations(fl).where((F.col("seq") > 1) & (F.col("prev_dest") == F.col("ORIGIN_AIRPORT_ID")))
+    by = defaultdict(list)
+    for r in rot.select("ORIGIN_AIRPORT_ID", "ground_min").collect():
+        by[r[0]].append(r[1])
+    got = legs.turnaround_by_airport(fl).collect()
+    assert {r.airport_id for r in got} == set(by)
+    for r in got:
+        values = np.sort(by[r.airport_id])
+        n = len(values)
+        assert r.turns == n and r.min_ground == values[0]
+        for q, v in ((0.5, r.p50_ground), (0.9, r.p90_ground)):
+            lo = np.searchsorted(values, v, side="left")
+            hi = np.searchsorted(values, v, side="right")
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
