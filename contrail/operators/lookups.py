@@ -38,16 +38,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materi
     return F.broadcast(df) if n <= max_rows else df
 
 
-def label(df: DataFrame, lookup: DataFrame, code_col: str, label_col: str, describe=None) -> DataFrame:
+def lookup_sizes(lookups: list[DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> list[bool]:
+    """For each lookup, whether it has at most ``max_rows`` rows; one job for all of them."""
+    tagged = [t.select(F.lit(i).alias("_t")).limit(max_rows + 1) for i, t in enumerate(lookups)]
+    counts = {r["_t"]: r["count"] for r in reduce(DataFrame.unionByName, tagged).groupBy("_t").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(lookups))]
+
+
+def label(
+    df: DataFrame, lookup: DataFrame, code_col: str, label_col: str, describe=None, small: bool | None = None
+) -> DataFrame:
     """Left join ``lookup.Description`` (optionally transformed) onto ``df`` as ``label_col``.
 
     Rows keep their order of columns and their count; a NULL code or a code
-    without a lookup row gets a NULL label.
+    without a lookup row gets a NULL label.  ``small`` says whether the
+    lookup is known to be within the broadcast bound; when omitted it is
+    checked here.
     """
     desc = F.col("Description") if describe is None else describe(F.col("Description"))
     key = f"_code_{label_col}"
-    small = broadcast_if_small(lookup.select(F.col("Code").alias(key), desc.alias(label_col)))
-    return df.join(small, df[code_col] == small[key], "left").drop(key)
+    side = lookup.select(F.col("Code").alias(key), desc.alias(label_col))
+    if small is None:
+        side = broadcast_if_small(side)
+    elif small:
+        side = F.broadcast(side)
+    return df.join(side, df[code_col] == side[key], "left").drop(key)
 
 
 def label_weekday(flights: DataFrame, weekday_codes: DataFrame) -> DataFrame:
@@ -70,13 +85,17 @@ def label_all(
     airline_codes: DataFrame,
     airport_codes: DataFrame,
 ) -> DataFrame:
-    """Weekday, month, quarter, airline (name without its code) and both airport labels."""
-    out = label(df, weekday_codes, "DAY_OF_WEEK", "DOW")
-    out = label(out, month_codes, "MONTH", "MONTH_LABEL")
-    out = label(out, quarter_codes, "QUARTER", "QUARTER_LABEL")
-    out = label(out, airline_codes, "AIRLINE_ID", "AIRLINE_NAME", describe=before_last_colon)
-    out = label(out, airport_codes, "ORIGIN_AIRPORT_ID", "ORIGIN_NAME")
-    return label(out, airport_codes, "DEST_AIRPORT_ID", "DEST_NAME")
+    """Weekday, month, quarter, airline (name without its code) and both airport labels.
+
+    The five lookups are sized in one job before the joins are planned.
+    """
+    wk, mo, qu, al, ap = lookup_sizes([weekday_codes, month_codes, quarter_codes, airline_codes, airport_codes])
+    out = label(df, weekday_codes, "DAY_OF_WEEK", "DOW", small=wk)
+    out = label(out, month_codes, "MONTH", "MONTH_LABEL", small=mo)
+    out = label(out, quarter_codes, "QUARTER", "QUARTER_LABEL", small=qu)
+    out = label(out, airline_codes, "AIRLINE_ID", "AIRLINE_NAME", describe=before_last_colon, small=al)
+    out = label(out, airport_codes, "ORIGIN_AIRPORT_ID", "ORIGIN_NAME", small=ap)
+    return label(out, airport_codes, "DEST_AIRPORT_ID", "DEST_NAME", small=ap)
 
 
 def unknown_codes(
