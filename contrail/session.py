@@ -24,6 +24,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict:
+    """Settings sized for a job reading ``input_bytes`` on a cluster.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (adaptive execution then coalesces small ones and splits skewed
+    ones), file scans are cut into splits of the same size, and joins are
+    broadcast at run time only below the adaptive threshold.  At 100 TB this
+    gives roughly 400,000 scan splits and the capped 100,000 shuffle
+    partitions of about 1 GB of input each before coalescing.
+    """
+    partitions = max(8, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def local_session(app_name: str = "contrail", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the web UI off."""
     builder = (
