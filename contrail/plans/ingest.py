@@ -45,6 +45,7 @@ def ingest_flight_files(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_block_length").alias("_len"),
             F.col("value").alias("line"),
         )
     )

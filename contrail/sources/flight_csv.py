@@ -117,6 +117,7 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_block_length").alias("_len"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
@@ -129,16 +130,25 @@ def number_scanned_lines(scan: DataFrame) -> DataFrame:
     line's number is its id minus the split's first id, plus the lines of
     the file's earlier splits.  Only the per-split counts are aggregated and
     windowed; the lines themselves are never shuffled.
+
+    The two passes must split the files the same way (same file-scan
+    settings); a line whose split was not counted, or whose position falls
+    outside its split's count, fails the job instead of being misnumbered.
     """
-    blocks = scan.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    keys = ["_path", "_block", "_len"]
+    blocks = scan.groupBy(*keys).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        *keys, "_first", "_n", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    # One row per file split (a path and three numbers): materialised once,
+    # One row per file split (a path and a few numbers): materialised once,
     # then broadcast while it stays under a million splits.
-    numbered = scan.join(broadcast_if_small(offsets, max_rows=1_000_000, materialize=True), ["_path", "_block"])
-    line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    numbered = scan.join(broadcast_if_small(offsets, max_rows=1_000_000, materialize=True), keys, "left")
+    index = F.col("_id") - F.col("_first")
+    consistent = F.col("_first").isNotNull() & (index >= 0) & (index < F.col("_n"))
+    line_no = F.when(consistent, index + F.col("_before") + 1).otherwise(
+        F.raise_error(F.lit("file splits differ between the counting and numbering passes"))
+    )
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 

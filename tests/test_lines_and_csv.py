@@ -131,3 +131,17 @@ def test_single_file_output_with_header(spark, scratch_dir):
     sinks.write_csv(df.where("a < 0"), empty, files=1)
     r = describe_csv_folder(spark, empty).first()
     assert (r.files, r.lines, r.header) == (1, 1, "a,b")
+
+
+def test_changed_splits_between_passes_fail_loudly(spark, scratch_dir):
+    lines = [f"row {i}" for i in range(3000)]
+    path = write_file(scratch_dir, "many.csv", lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        numbered = flight_csv.number_lines(spark, [path])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+        with pytest.raises(Exception, match="file splits differ"):
+            numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
