@@ -133,8 +133,8 @@ def leg_pairs(flights: DataFrame) -> DataFrame:
 def leg_pairs_rowwise(flights: DataFrame) -> DataFrame:
     """The same pairs as :func:`leg_pairs`, joined row by row without collapsing repeats.
 
-    Kept as the plain form of the self-join; it is the reference the collapsed
-    plan is tested against.
+    Kept as the plain form of the self-join; the collapsed plan is tested
+    against it.
     """
     legs = _pairable(flights).select(
         *PAIR_KEYS,

@@ -17,7 +17,7 @@ Steps, as one lazy plan per output:
 5. Write the pairs as CSV with a header into a new folder; an existing folder
    fails the job before anything is written.
 
-The reference layout wrote a single file; here the pairs are written in
+A single output file suits local use only; the pairs are written in
 parallel by default (``files=None``), and ``files=1`` adds one final
 repartition so only the write itself is single-task.
 """

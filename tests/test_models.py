@@ -1,4 +1,4 @@
-"""Models are judged on held-out June legs."""
+"""Models are scored on held-out June legs."""
 
 from contrail.operators import models
 from contrail.sources.tables import flights
