@@ -7,15 +7,14 @@ Steps, as one lazy plan per output:
    ``header=True``, the others without.  The empty trailing field is
    dropped and only lines whose every field parses are kept.
 2. Combine the months by column position, repeats kept.
-3. Report the lines that do not parse: a second pass reads the files as
+3. Derive the scheduled clock hours and pair the legs (the self-join of
+   :func:`contrail.operators.legs.leg_pairs`).
+4. Write the pairs as CSV with a header into a new folder; an existing
+   output folder fails the job before anything is written.
+5. Report the lines that do not parse: a second pass reads the files as
    numbered text (:func:`contrail.sources.flight_csv.number_lines`) and
    writes every bad line with its file name, line number and text to a
-   quarantine folder.  That pass only writes bad lines; the pairs never
-   wait for it.
-4. Derive the scheduled clock hours and pair the legs (the self-join of
-   :func:`contrail.operators.legs.leg_pairs`).
-5. Write the pairs as CSV with a header into a new folder; an existing folder
-   fails the job before anything is written.
+   quarantine folder.
 
 A single output file suits local use only; the pairs are written in
 parallel by default (``files=None``), and ``files=1`` adds one final
