@@ -102,3 +102,43 @@ def test_describe_statistics(spark):
     assert one["count"] == 1 and one["stddev"] is None
     none = summaries.describe(spark.createDataFrame([(None,)], "x double"), ["x"]).first()
     assert none["count"] == 0 and none["mean"] is None and none["min"] is None
+
+
+def test_pairs_pre_aggregate_before_shuffling(spark, sf001):
+    plan = physical(legs.leg_pairs(flights(spark, sf001)))
+    assert "partial_count(1)" in plan
+    assert "PushedFilters: [Not(EqualTo(TAIL_NUM,))" in plan
+
+
+def test_keyed_counts_read_one_column_and_combine_map_side(spark, sf001):
+    from contrail.plans import reports
+
+    plan = physical(reports.count_by_key(spark, sf001))
+    assert "ReadSchema: struct<AIRLINE_ID:int>" in plan
+    assert "partial_count" in plan
+
+
+def test_hub_heavy_report_combines_map_side(spark, sf001):
+    from contrail.plans import reports
+
+    plan = physical(reports.late_rate_by_origin(spark, sf001))
+    assert "partial_count" in plan
+    assert "ReadSchema: struct<ORIGIN_AIRPORT_ID:int,CRS_ARR_TIME:int,ARR_TIME:int>" in plan
+
+
+def test_no_report_plans_a_cartesian_product(spark, sf001):
+    from contrail.plans import reports
+
+    for name in [
+        "leg_connections", "aircraft_rotations", "busiest_airports", "month_over_month_by_airline",
+        "block_speed_outliers", "unknown_code_report", "distance_histogram", "duplicate_key_report",
+    ]:
+        plan = physical(getattr(reports, name)(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_latest_per_key_limits_each_key_before_the_shuffle(spark, sf001):
+    from contrail.plans import reports
+
+    plan = physical(reports.upsert_flight_corrections(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 1
