@@ -281,3 +281,42 @@ def turnaround_by_airport(flights: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("_q")[1].cast("int").alias("p90_ground"),
         )
     )
+
+
+def delay_propagation_by_airport(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """How often a late inbound aircraft leaves late again, per airport where it turns.
+
+    Legs of an aircraft-day are ordered as in :func:`aircraft_rotations`; a
+    turn is a leg whose previous leg arrived at its origin.  The inbound
+    delay is the previous leg's actual minus scheduled arrival, the outbound
+    delay this leg's actual minus scheduled departure (both wrapped into
+    [-720, 720) minutes).  Per airport: turns, turns with a known late
+    inbound (more than ``late_minutes``), those that also left late, and the
+    share that propagated.
+    """
+    from contrail.functions.clock import wrap_signed_minutes
+
+    legs = _dated_legs(flights).withColumns(
+        {
+            "_dep": clock_minutes("CRS_DEP_TIME"),
+            "_in": wrap_signed_minutes(clock_minutes("ARR_TIME") - clock_minutes("CRS_ARR_TIME")),
+            "_out": wrap_signed_minutes(clock_minutes("DEP_TIME") - clock_minutes("CRS_DEP_TIME")),
+        }
+    )
+    w = Window.partitionBy("_date", "_tail").orderBy("_dep", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "loaded_at")
+    turns = legs.select(
+        "ORIGIN_AIRPORT_ID",
+        "_out",
+        F.lag("DEST_AIRPORT_ID").over(w).alias("_prev_dest"),
+        F.lag("_in").over(w).alias("_prev_in"),
+    ).where(F.col("_prev_dest") == F.col("ORIGIN_AIRPORT_ID"))
+    late_in = F.col("_prev_in") > late_minutes
+    return (
+        turns.groupBy(F.col("ORIGIN_AIRPORT_ID").alias("airport_id"))
+        .agg(
+            F.count(F.lit(1)).alias("turns"),
+            F.count(F.when(late_in, 1)).alias("late_inbound"),
+            F.count(F.when(late_in & (F.col("_out") > late_minutes), 1)).alias("propagated"),
+        )
+        .withColumn("propagation_rate", F.try_divide(F.col("propagated").cast("double"), F.col("late_inbound").cast("double")))
+    )

@@ -44,6 +44,10 @@ def turnaround_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legs.turnaround_by_airport(_f(spark, tables_dir))
 
 
+def delay_propagation_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.delay_propagation_by_airport(_f(spark, tables_dir))
+
+
 def flight_number_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.flight_number_reliability(_f(spark, tables_dir))
 
