@@ -97,9 +97,15 @@ def pair_groups(flights: DataFrame) -> DataFrame:
     return _join_sides(first, second)
 
 
-def pair_groups_between(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-    """:func:`pair_groups` for pairs whose first leg is from ``first_legs`` and second from ``second_legs``."""
-    return _join_sides(_arriving(_with_hours(first_legs)), _departing(_with_hours(second_legs)))
+def pair_sides(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The collapsed arriving side (``n_first``) and departing side (``n_second``) of some legs."""
+    hours = _with_hours(legs)
+    return _arriving(hours), _departing(hours)
+
+
+def join_pair_sides(arriving: DataFrame, departing: DataFrame) -> DataFrame:
+    """Pair groups from collapsed sides; a join value may appear in several rows of a side."""
+    return _join_sides(arriving, departing)
 
 
 def _join_sides(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.features import flight_features, late_flag
-from contrail.operators.legs import PAIR_COLUMNS, pair_groups_between
+from contrail.operators.legs import PAIR_COLUMNS, join_pair_sides, pair_sides
 from contrail.operators.quality import latest_per_key
 from contrail.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
 from contrail.session import is_local, local_path, path_exists
@@ -161,28 +161,40 @@ def stream_leg_pairs(
 
     Each batch pairs its new legs with themselves and with every leg of
     earlier batches (both directions), so each pair is emitted once, in the
-    batch of its later leg.  Earlier legs live in ``legs_table``, one
-    partition per batch, and the new legs are added to it after the batch's
-    pairs are written; a replayed batch overwrites both of its partitions.
+    batch of its later leg.  Earlier legs are kept already collapsed: per
+    batch, the distinct arriving and departing join values with their
+    multiplicities (``legs_table/arriving`` and ``legs_table/departing``, one
+    partition per batch), so history is joined without being re-aggregated.
+    The new sides are added after the batch's pairs are written; a replayed
+    batch overwrites all three of its partitions.
     """
     spark_ = spark
+    arriving_path = f"{legs_table.rstrip('/')}/arriving"
+    departing_path = f"{legs_table.rstrip('/')}/departing"
+
+    def history(path: str, batch_id: int) -> DataFrame | None:
+        if not path_exists(spark_, path):
+            return None
+        return spark_.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(
+        legs = batch.select(
             "DAY_OF_WEEK", "AIRLINE_ID", "TAIL_NUM", "FL_NUM", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID",
             "CRS_ARR_TIME", "CRS_DEP_TIME",
-        ).persist()
-        parts = [pair_groups_between(new, new)]
-        if path_exists(spark_, legs_table):
-            old = spark_.read.parquet(legs_table).where(F.col("batch") < batch_id).drop("batch")
-            parts += [pair_groups_between(old, new), pair_groups_between(new, old)]
-        groups = parts[0]
-        for p in parts[1:]:
-            groups = groups.unionByName(p)
+        )
+        new_arr, new_dep = (side.persist() for side in pair_sides(legs))
+        groups = join_pair_sides(new_arr, new_dep)
+        old_arr, old_dep = history(arriving_path, batch_id), history(departing_path, batch_id)
+        if old_arr is not None:
+            groups = groups.unionByName(join_pair_sides(old_arr, new_dep))
+        if old_dep is not None:
+            groups = groups.unionByName(join_pair_sides(new_arr, old_dep))
         pairs = groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*PAIR_COLUMNS)
         overwrite_batch(pairs, paths.output, batch_id)
-        overwrite_batch(new, legs_table, batch_id)
-        new.unpersist()
+        overwrite_batch(new_arr, arriving_path, batch_id)
+        overwrite_batch(new_dep, departing_path, batch_id)
+        new_arr.unpersist()
+        new_dep.unpersist()
 
     writer = flight_stream(spark, paths.source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
