@@ -71,34 +71,23 @@ def _departing(legs: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sides(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct arriving-leg and departing-leg values per key, each with its multiplicity."""
-    legs = _with_hours(flights)
-    first = (
-        legs.where(F.col("CRS_Arr_Time_f").isNotNull())
-        .groupBy(*PAIR_KEYS, "DEST_AIRPORT_ID", "CRS_Arr_Time_f")
-        .agg(F.count(F.lit(1)).alias("n_first"))
-    )
-    second = (
-        legs.where(F.col("CRS_Dep_Time_f").isNotNull())
-        .groupBy(*PAIR_KEYS, "ORIGIN_AIRPORT_ID", "CRS_Dep_Time_f")
-        .agg(F.count(F.lit(1)).alias("n_second"))
-    )
-    return first, second
-
-
 def pair_groups(flights: DataFrame) -> DataFrame:
     """Distinct pair values with ``n`` = how many ordered pairs of input rows produce them.
 
     Columns: the four keys, the seven pair columns and ``n``.  Expanding ``n``
     gives :func:`leg_pairs`; counting reports can use ``n`` directly.
     """
-    first, second = _pair_sides(flights)
+    first, second = pair_sides(flights)
     return _join_sides(first, second)
 
 
 def pair_sides(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The collapsed arriving side (``n_first``) and departing side (``n_second``) of some legs."""
+    """Distinct arriving-leg and departing-leg join values, each with its multiplicity.
+
+    The arriving side carries ``n_first`` rows per (keys, destination,
+    scheduled arrival hours), the departing side ``n_second`` per (keys,
+    origin, scheduled departure hours); both are partial aggregations.
+    """
     hours = _with_hours(legs)
     return _arriving(hours), _departing(hours)
 
