@@ -98,10 +98,12 @@ def stream_flight_features(spark: SparkSession, paths: StreamPaths, available_no
 
 
 def stream_late_counts_by_airline(spark: SparkSession, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Running per-airline leg, known and late counts, rewritten as a small result table each batch.
+    """Running per-airline leg, known and late counts, published as a new small version each batch.
 
-    The state holds one row per airline; the result table is replaced by the
-    full current counts after every batch.
+    The state holds one row per airline.  After every batch the full current
+    counts are written to ``version=<batch id>``; a replayed batch rewrites
+    only its own version, and :func:`read_latest_counts` reads the newest
+    complete one.
     """
     counts = (
         late_flag(flight_stream(spark, paths.source))
@@ -114,7 +116,7 @@ def stream_late_counts_by_airline(spark: SparkSession, paths: StreamPaths, avail
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(paths.output)
+        batch.write.mode("overwrite").parquet(f"{paths.output.rstrip('/')}/version={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -280,6 +282,29 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     return read_versioned(spark, table)
 
 
+def _complete_versions(spark: SparkSession, table: str) -> list[int]:
+    if not path_exists(spark, table):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = table if not is_local(table) else "file://" + local_path(table)
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return found
+
+
+def read_latest_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version written by :func:`stream_late_counts_by_airline`."""
+    versions = _complete_versions(spark, table)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table.rstrip('/')}/version={max(versions)}")
+
+
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A table written one partition per batch, without the batch column."""
     return spark.read.parquet(path).select(*columns)

@@ -6,6 +6,7 @@ from contrail.operators import legs, lookups, summaries
 from contrail.operators.features import flight_features
 from contrail.sources.tables import flights, lookup
 
+# Legs made up for the test: each of rows 6-12 differs from a pairing leg in one key.
 COLS = "id int, FL_DATE string, DAY_OF_WEEK int, AIRLINE_ID int, TAIL_NUM string, FL_NUM int, ORIGIN_AIRPORT_ID int, DEST_AIRPORT_ID int, CRS_DEP_TIME int, CRS_ARR_TIME int"
 ROWS = [
     (1, "2015-04-06", 1, 10, "N1", 7, 1, 2, 800, 1000),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER_LINE
 from contrail.sources import flight_csv, sinks
 
+# Flight lines made up for the test.
 GOOD = '2,4,3,"2015-04-01",19310,"JM","N100AA",8002,10871,"EZN",13720,"TGP","0905","1034",14.00,"1048","1420",5.00,"1435","1425",1620.00,'
 CANCELLED = '2,4,2,"2015-04-14",20222,"F7","",8004,10354,"TBM",11842,"LAY","1625","",,"","",,"1845","",858.00,'
 # The lines below are made up for the test: each breaks one rule of the format.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import graph, sketches
 from contrail.sources.tables import flights
 
+# A route network made up for the test: a cycle, a two-way pair, a dead end, a loop.
 EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6), (6, 5), (7, 8), (1, 2), (1, 2), (9, 9), (4, 10)]
 
 

@@ -71,7 +71,7 @@ def test_stream_late_counts(spark, deliveries, tmp_path):
     from contrail.operators.rates import late_rate_by_airline
 
     want = late_rate_by_airline(fl).select("AIRLINE_ID", "flights", "known", "late_flights")
-    assert same(spark.read.parquet(paths.output).select(*want.columns), want)
+    assert same(jobs.read_latest_counts(spark, paths.output).select(*want.columns), want)
 
 
 def test_stream_dedupe(spark, deliveries, tmp_path):
