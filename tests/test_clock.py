@@ -101,3 +101,15 @@ def test_minutes_and_wraps(spark):
     assert (r[0].m, r[0].w, r[0].s) == (545, 30, -700)
     assert (r[1].m, r[1].w, r[1].s) == (1440, -60, -640)
     assert (r[2].m, r[2].w, r[2].s) == (None, None, None)
+
+
+def test_preview_shows_five_real_legs(spark, sf0001):
+    from contrail.plans import reports
+    from contrail.sources.tables import flights
+
+    shown = reports.preview_rows(spark, sf0001).collect()
+    assert len(shown) == 5
+    deps = {r.CRS_DEP_TIME for r in flights(spark, sf0001).select("CRS_DEP_TIME").collect()}
+    for r in shown:
+        assert r.CRS_DEP_TIME in deps
+        assert np.float32(r.CRS_Dep_Time_f) == float32_hours(r.CRS_DEP_TIME)
