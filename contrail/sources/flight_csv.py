@@ -14,7 +14,9 @@ schema, ``PERMISSIVE`` mode with a corrupt-record column):
   are.  Numbering is exact and needs no shuffle of the lines: a first pass
   counts the lines of every file split (``_metadata.file_block_start``), a
   running sum over those small per-split counts gives each split's first
-  line number, and the second pass numbers lines within their split.
+  line number, and the second pass numbers lines within their split.  The
+  first pass runs when the numbering is built (its small result is
+  checkpointed); the second runs with the query that uses the lines.
 
 A line is valid when it splits (quotes honoured, a trailing CR ignored) into
 exactly 22 fields, the last empty, and the first 21 parse to their types.
