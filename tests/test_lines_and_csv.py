@@ -146,3 +146,11 @@ def test_changed_splits_between_passes_fail_loudly(spark, scratch_dir):
             numbered.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_numbering_never_shuffles_the_lines(spark, scratch_dir):
+    path = write_file(scratch_dir, "plain.csv", [f"line {i}" for i in range(50)])
+    numbered = flight_csv.number_lines(spark, [path])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
