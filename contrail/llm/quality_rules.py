@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from contrail.llm.words import word_array
 
 SYMBOLS = "#*$%&|<>"
+#: Marks that prose uses sparingly.
+MARKS = "!?=+/\\@^_~[]{}0123456789"
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -39,46 +41,45 @@ class Rule:
 RULES = (
     Rule("mean_word_chars", 2.0, 16.0, "words of unusual length"),
     Rule("symbol_share", 0.0, 0.10, "too many symbols for its words"),
-    Rule("plain_word_share", 0.70, 1.0, "too few plain words"),
+    Rule("mark_share", 0.0, 1.00, "too many digits and exclamation or other marks"),
     Rule("stop_word_share", 0.06, 1.0, "too few function words"),
     Rule("dup_line_share", 0.0, 0.60, "mostly repeated lines"),
 )
 
 
-def _repeated_window_starts(words: Column, windows: str) -> Column:
-    """Start positions, ascending, of the three-word windows that occur more than once.
-
-    ``windows`` names an array of (hash, position) sorted by hash: a repeated
-    window has an equal neighbour there.
-    """
-    hit = lambda w, k: (F.get(F.col(windows), k - 1)["h"] == w["h"]) | (F.get(F.col(windows), k + 1)["h"] == w["h"])
-    return F.sort_array(F.transform(F.filter(F.col(windows), hit), lambda w: w["i"]))
-
-
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one struct column ``_m`` of counts and ratios of its text.
 
-    Windows are compared by a 64-bit hash of their three words, so memory for
-    a document is a few dozen bytes a word whatever the words are.
+    Repeated three-word windows are found by sorting one number a window: its
+    hash in the high bits and its position in the low ones, as many as the
+    document needs.  Equal windows are neighbours then.  (For a text of 20,000
+    words 49 bits of hash remain, so a false match has a chance below one in a
+    million.)
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    words, lines, n = F.col("_words"), F.col("_lines"), F.size("_words")
-    window = lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-    step = lambda s, k: F.least(F.lit(3), F.coalesce(F.get(F.col("_starts"), k + 1) - s, F.lit(3)))
+    words, lines, n, bits = F.col("_words"), F.col("_lines"), F.size("_words"), F.col("_bits")
+    blank = lambda x: F.length(F.translate(x, " \t\n\x0b\x0c\r", "")) == 0
+    window = lambda w, i: F.coalesce(F.call_function("shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long")), F.lit(0))
+    window_hash = lambda x: F.call_function("shiftright", x, bits)
+    neighbour = lambda k: window_hash(F.get(F.col("_windows"), k))
+    hit = lambda x, k: (neighbour(k - 1) == window_hash(x)) | (neighbour(k + 1) == window_hash(x))
+    position = lambda x: F.coalesce(x - F.call_function("shiftleft", window_hash(x), bits), F.lit(0))
+    new_words = lambda s, k: F.least(F.lit(3), F.coalesce(F.get(F.col("_starts"), k + 1) - s, F.lit(3)))
+    count_marks = lambda marks: (F.length(t) - F.length(F.translate(t, marks, ""))).cast("long")
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
-    total = lambda xs: F.aggregate(xs, F.lit(0).cast("long"), lambda a, x: a + x)
     return (
-        docs.withColumns({"_words": word_array(t), "_lines": F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
+        docs.withColumns({"_words": word_array(t), "_lines": F.filter(F.split(t, "\n"), lambda x: ~blank(x))})
+        .withColumn("_bits", F.length(F.bin(n)))
         .withColumn("_windows", F.sort_array(F.transform(F.slice(words, 1, F.greatest(n - 2, F.lit(0))), window)))
-        .withColumn("_starts", _repeated_window_starts(words, "_windows"))
+        .withColumn("_starts", F.sort_array(F.transform(F.filter("_windows", hit), position)))
         .withColumns({
             "_n": n.cast("long"),
-            "_chars": total(F.transform(words, F.length)),
-            "_symbols": (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long"),
+            "_chars": F.length(F.array_join(words, "")).cast("long"),
+            "_symbols": count_marks(SYMBOLS),
+            "_marks": count_marks(MARKS),
             "_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-            "_repeat": total(F.transform("_starts", step)),
-            "_plain": F.size(F.filter(words, lambda w: w.rlike(r"^\p{L}+[.,;:!?]?$"))),
-            "_stops": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))),
+            "_repeat": F.aggregate(F.transform("_starts", new_words), F.lit(0).cast("long"), lambda a, x: a + x),
+            "_stops": F.size(F.filter(words, lambda w: w.isin(sorted(set(STOP_WORDS))))),
         })
         .withColumn("_m", F.struct(
             F.col("_n").alias("n_words"),
@@ -88,7 +89,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
             F.col("_repeat").alias("n_repeat_words"),
             share(F.col("_chars"), F.col("_n")).alias("mean_word_chars"),
             share(F.col("_symbols"), F.col("_n")).alias("symbol_share"),
-            share(F.col("_plain"), F.col("_n")).alias("plain_word_share"),
+            share(F.col("_marks"), F.col("_n")).alias("mark_share"),
             share(F.col("_stops"), F.col("_n")).alias("stop_word_share"),
             share(F.col("_dup_lines"), F.size(lines)).alias("dup_line_share"),
         ))

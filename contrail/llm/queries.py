@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.language import fit_language_model, predict_language
+from contrail.llm.quality_model import fit_quality_model, score_quality
 from contrail.llm.quality_rules import judge
 from contrail.llm.simhash import simhash_groups
 from contrail.llm.source_mix import mix_sources, words_taken
-from contrail.llm.words import word_count
+from contrail.llm.words import held_out, learnable, word_count
 from contrail.sources.tables import read_table
 
 
@@ -20,12 +22,28 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw the held-out ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, tables_dir, "labels").where(learnable(F.col("doc_id")))
+    scored = score_quality(docs, fit_quality_model(docs, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, against its source's target."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
     return words_taken(mix_sources(docs, F.col("words")))
 
 
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, by a model that never saw the held-out ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_language_model(docs.where(learnable(F.col("doc_id"))))
+    found = predict_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle=4, radius=4)
