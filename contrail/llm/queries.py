@@ -5,14 +5,25 @@ Each function takes ``(spark, tables_dir)`` and works on every row of its table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.byte_bpe import decode, encode, read_vocabulary
 from contrail.llm.language import fit_language_model, predict_language
+from contrail.llm.main_text import extract_main_text
+from contrail.llm.passages import repeated_passages
 from contrail.llm.quality_model import fit_quality_model, score_quality
 from contrail.llm.quality_rules import judge
+from contrail.llm.secret_scan import learn_formats, scan_secrets
 from contrail.llm.simhash import simhash_groups
 from contrail.llm.source_mix import mix_sources, words_taken
+from contrail.llm.vector_dedup import vector_groups
 from contrail.llm.words import held_out, learnable, word_count
 from contrail.sources.tables import read_table
 
@@ -47,3 +58,56 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_groups(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shingle=4, radius=4)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts, a digest of the fixed patterns' spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = scan_secrets(docs, learn_formats(docs))
+    fixed = lambda s: s["kind"] != "format"
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("secrets", fixed)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_groups(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of the paragraphs that repeat across documents."""
+    return repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vocabulary() -> str:
+    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return read_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+
+
+def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text they decode to."""
+    definition = vocabulary()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    @F.pandas_udf("string")
+    def digest(ids: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest() for i in ids], dtype=object)
+
+    return decode(encode(docs, definition, offsets=False), definition).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

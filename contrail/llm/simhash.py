@@ -122,24 +122,43 @@ def linked_groups(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` without the text, with ``fingerprint`` (16 hex digits) and ``component_id``.
+    """``docs`` without the text, with ``fingerprint`` (16 hex digits), ``component_id`` and ``group``.
 
     Two documents are linked if their fingerprints differ in at most ``radius``
-    bits, and ``component_id`` is the smallest id that links reach.  Texts
-    without words (null, empty) have fingerprint 0 and are linked like others.
-    Repeated rows stay; a null id is ignored as a name unless the group has no
-    other; an empty table gives an empty result.
+    bits, and ``component_id`` is the smallest id that links reach.  ``group``
+    is a number of the group's own, which tells groups apart even where ids
+    repeat.  Texts without words (null, empty) have fingerprint 0 and are
+    linked like others.  Repeated rows stay; a null id is ignored as a name
+    unless the group has no other; an empty table gives an empty result.
     """
-    out = ["fingerprint", "component_id"]
+    out = ["fingerprint", "component_id", "group"]
     keep = [F.col(f"`{c}`") for c in docs.columns if c not in [text, *out]]
     marked = cut(docs.select(*keep, fingerprint_column(F.col(f"`{text}`"), shingle).alias("_fp"), F.col(f"`{doc_id}`").alias("_id")))
     distinct = cut(marked.groupBy("_fp").agg(F.min("_id").alias("_first")))
     groups = connected_components(linked_groups(distinct.select(F.col("_fp").alias("fingerprint")), radius))
     grouped = distinct.join(groups, distinct["_fp"] == groups["node"], "left").select("_fp", "_first", F.coalesce("component", "_fp").alias("_group"))
     firsts = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    named = cut(grouped.join(firsts, "_group").select("_fp", "component_id"))
+    named = cut(grouped.join(firsts, "_group").select("_fp", "component_id", "_group"))
     return marked.join(named, "_fp").select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in [text, *out]],
         F.lower(F.lpad(F.hex("_fp"), 16, "0")).alias("fingerprint"),
         "component_id",
+        F.col("_group").alias("group"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, radius: int = 4) -> DataFrame:
+    """``docs`` with one document of each group: the one with the smallest id.
+
+    Where rows share that id, the text with the smallest hash stays, once.
+    """
+    mark = F.xxhash64(F.col(f"`{text}`"))
+    ids = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), mark.alias("mark"))
+    groups = simhash_groups(ids, "text", "id", shingle, radius).where(F.col("id").eqNullSafe(F.col("component_id")))
+    first = groups.groupBy("group", "id").agg(F.min("mark").alias("_kept_mark")).select(F.col("id").alias("_kept"), "_kept_mark")
+    rows = docs.withColumn("_mark", mark)
+    return (
+        rows.join(first, F.col(f"`{doc_id}`").eqNullSafe(F.col("_kept")) & (F.col("_mark") == F.col("_kept_mark")))
+        .dropDuplicates([doc_id, "_mark"])
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
     )

@@ -27,6 +27,8 @@ WEIGHT_CYCLE = (1, 2, 3)
 MAX_REPEATS = 3
 SLOT_BITS = 17
 BUCKETS = 512
+#: The schedule has 2^SLOT_BITS rows and at most one more a source; up to so many sources it is broadcast.
+MAX_BROADCAST_SOURCES = 100_000
 
 
 def _by_name() -> list[Column]:
@@ -121,6 +123,7 @@ def mix_sources(
         .withColumn("_bucket", F.pmod(F.shiftright("_order", 32), F.lit(BUCKETS)))
     )
     buckets = cut(rows.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_bucket_size")))
+    slots = F.broadcast if buckets.select("_source").distinct().count() <= MAX_BROADCAST_SOURCES else lambda schedule: schedule
     targets = source_targets(buckets.groupBy("_source").agg(F.sum("_bucket_size").alias("source_size")), weights, max_repeats, slot_bits)
     earlier = lambda c, keys, order: F.coalesce(F.sum(c).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = buckets.select("_source", "_bucket", earlier("_bucket_size", ["_source"], "_bucket").alias("_bucket_start")).join(targets, "_source")
@@ -150,7 +153,7 @@ def mix_sources(
         .withColumn("_rank", F.explode(F.coalesce("_ranks", F.array(-F.col("_row").cast("long")))))
     )
     taken = F.col("_rank") >= 0
-    return takes.join(slot_schedule(targets, slot_bits), ["_source", "_rank"], "left").select(
+    return takes.join(slots(slot_schedule(targets, slot_bits)), ["_source", "_rank"], "left").select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
         F.struct(
             F.concat_ws("/", "_bucket", "_row", "_source").alias("row"),
