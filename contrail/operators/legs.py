@@ -122,7 +122,24 @@ def leg_pairs(flights: DataFrame) -> DataFrame:
     and scheduled arrival hours; b's origin and scheduled departure hours.
     """
     groups = pair_groups(flights)
-    return groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*PAIR_COLUMNS)
+    return expand_copies(groups).select(*PAIR_COLUMNS)
+
+
+def expand_copies(groups: DataFrame) -> DataFrame:
+    """Each row ``n`` times.
+
+    In two steps of at most the square root of ``n`` each: a leg repeated
+    50,000 times pairs with itself 2.5 billion times, far beyond what one array
+    can hold, while two arrays of 50,000 numbers are small.  Between the steps
+    the parts of large groups are dealt out evenly, so no task expands one alone.
+    """
+    side = F.ceil(F.sqrt("n"))
+    return (
+        groups.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, side)))
+        .hint("rebalance")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(side, F.col("n") - F.col("_from")))))
+        .drop("_from", "_copy")
+    )
 
 
 def leg_pairs_rowwise(flights: DataFrame) -> DataFrame:

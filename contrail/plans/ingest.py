@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from contrail.schemas import FLIGHT_COLUMNS
+from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_TABLE_SCHEMA
 from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_scanned_lines
-from contrail.streaming.jobs import overwrite_batch, run_available
+from contrail.streaming.jobs import LINE_SCHEMA, overwrite_batch, run_available
 
 # Files whose name starts with an April month carry a header line.
 APRIL_FILES = r"^\d{4}-04-"
@@ -68,9 +69,11 @@ def ingest_flight_files(
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded table: source file name, then the 21 flight fields."""
-    return spark.read.parquet(table).select("src_file", *FLIGHT_COLUMNS)
+    """The loaded table: source file name, then the 21 flight fields.  Without any row yet, it is empty."""
+    fields = T.StructType([f for f in FLIGHT_TABLE_SCHEMA.fields if f.name != "loaded_at"])
+    return spark.read.schema(fields).parquet(table).select("src_file", *FLIGHT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).select("file_name", "line_no", "line")
+    """The bad lines with their file and line number; empty where no line was bad."""
+    return spark.read.schema(LINE_SCHEMA).parquet(quarantine).select("file_name", "line_no", "line")

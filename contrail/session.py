@@ -8,7 +8,6 @@ local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,9 +63,15 @@ def local_session(app_name: str = "contrail", cores: int | str = "*", shuffle_pa
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only when none is configured."""
+    """The session's checkpoint folder.
+
+    Where none is configured, a local session gets a fresh folder of its own;
+    on a cluster that is an error, since executors don't share local folders.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="contrail-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -82,24 +87,13 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{root}{sep}{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` functions."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that a path belongs to (the default one if it names none), and the path in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any Hadoop file system the session can reach."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists, on the file system it belongs to."""
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contrail.session import is_local, local_path
+from contrail.session import file_system
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -65,9 +65,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files of an output folder (bookkeeping files such as ``_SUCCESS`` left out)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path if not is_local(path) else "file://" + local_path(path))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     found = []
     it = fs.listFiles(hpath, True)
     while it.hasNext():

@@ -28,10 +28,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.features import flight_features, late_flag
-from contrail.operators.legs import PAIR_COLUMNS, join_pair_sides, pair_sides
+from contrail.operators.legs import PAIR_COLUMNS, expand_copies, join_pair_sides, pair_sides
 from contrail.operators.quality import latest_per_key
 from contrail.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
-from contrail.session import is_local, local_path, path_exists
+from contrail.session import file_system, path_exists
 from contrail.sources.flight_csv import quarantine_lines
 
 LINE_SCHEMA = T.StructType(
@@ -45,25 +45,26 @@ LINE_SCHEMA = T.StructType(
 
 @dataclass
 class StreamPaths:
-    """Where a streaming job reads, writes and keeps its progress."""
+    """Where a streaming job reads, writes and keeps its progress, and how much it takes at a time.
+
+    A batch takes as many files as fit into ``batch_bytes`` (one at least), so
+    many small deliveries cost one batch, not one each.
+    """
 
     source: str
     output: str
     checkpoint: str
+    batch_bytes: int = 10 << 30
 
 
-def flight_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Flight rows as they land in ``source`` (Parquet files with the flight table schema)."""
-    return (
-        spark.readStream.schema(FLIGHT_TABLE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def flight_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Flight rows as they land in the source folder (Parquet files with the flight table schema)."""
+    return spark.readStream.schema(FLIGHT_TABLE_SCHEMA).option("maxBytesPerTrigger", paths.batch_bytes).parquet(paths.source)
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw (file_name, line_no, line) rows as they land in ``source``."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def line_stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Raw (file_name, line_no, line) rows as they land in the source folder."""
+    return spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", paths.batch_bytes).parquet(paths.source)
 
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -91,7 +92,7 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
 
 def stream_flight_features(spark: SparkSession, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Append the derived feature columns of every arriving leg to a Parquet table."""
-    out = flight_features(flight_stream(spark, paths.source))
+    out = flight_features(flight_stream(spark, paths))
     writer = out.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(paths.output)
@@ -106,7 +107,7 @@ def stream_late_counts_by_airline(spark: SparkSession, paths: StreamPaths, avail
     complete one.
     """
     counts = (
-        late_flag(flight_stream(spark, paths.source))
+        late_flag(flight_stream(spark, paths))
         .groupBy("AIRLINE_ID")
         .agg(
             F.count(F.lit(1)).alias("flights"),
@@ -127,30 +128,49 @@ def stream_late_counts_by_airline(spark: SparkSession, paths: StreamPaths, avail
     return writer.start()
 
 
-def stream_dedupe_flights(
-    spark: SparkSession, paths: StreamPaths, available_now: bool = True, delay: str = "7 days"
-) -> StreamingQuery:
-    """Pass each distinct flight row on once.
+def stream_dedupe_flights(spark: SparkSession, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Pass each distinct flight row on once, however late its copies arrive.
 
-    Repeated deliveries are identical in every column, ``loaded_at``
-    included, so ``loaded_at`` is the event time: the watermark lets the
-    deduplication state forget rows once no copy can still arrive.  ``delay``
-    must cover how far apart in load time files may land out of order.
+    Repeated deliveries are identical in every column, ``loaded_at`` included,
+    so a copy can only stand among the stored rows of the same load day.  The
+    output is kept by load day and batch; a batch reads the days it brings rows
+    of and adds what they lack.  Nothing is held in state, and a replayed batch
+    ignores and overwrites its own partitions.
     """
-    rows = flight_stream(spark, paths.source).withWatermark("loaded_at", delay)
-    distinct = rows.dropDuplicates(FLIGHT_TABLE_COLUMNS)
-    writer = (
-        distinct.writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
+    spark_ = spark
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.date_format("loaded_at", "yyyy-MM-dd"), F.lit("unknown"))
+        rows = batch.distinct().withColumn("load_day", day).persist()
+        days = [r[0] for r in rows.select("load_day").distinct().collect()]
+        if path_exists(spark_, paths.output):
+            stored = read_distinct_flights(spark_, paths.output, F.col("load_day").isin(days) & (F.col("batch") < batch_id))
+            same = [rows[c].eqNullSafe(stored[c]) for c in FLIGHT_TABLE_COLUMNS]
+            new = rows.join(stored, same, "left_anti")
+        else:
+            new = rows
+        overwrite_batch(new, paths.output, batch_id, partition_by=["load_day"])
+        rows.unpersist()
+
+    writer = flight_stream(spark, paths).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(paths.output)
+    return writer.start()
+
+
+def read_distinct_flights(spark: SparkSession, table: str, where=None) -> DataFrame:
+    """The rows written by :func:`stream_dedupe_flights`; ``where`` may use ``load_day`` and ``batch``."""
+    rows = _read_parts(spark, table, FLIGHT_TABLE_SCHEMA, "load_day string, batch long")
+    return (rows if where is None else rows.where(where)).select(*FLIGHT_TABLE_COLUMNS)
+
+
+def _read_parts(spark: SparkSession, table: str, schema: T.StructType, parts: str = "batch long") -> DataFrame:
+    """A partitioned table by its declared schema, so that one without any row yet reads as empty."""
+    return spark.read.schema(T.StructType([*schema.fields, *T.StructType.fromDDL(parts).fields])).parquet(table)
 
 
 def stream_quarantine_lines(spark: SparkSession, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Append every bad or empty raw line, with its file and line number, to a quarantine table."""
-    bad = quarantine_lines(line_stream(spark, paths.source))
+    bad = quarantine_lines(line_stream(spark, paths))
     writer = bad.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(paths.output)
@@ -174,10 +194,10 @@ def stream_leg_pairs(
     arriving_path = f"{legs_table.rstrip('/')}/arriving"
     departing_path = f"{legs_table.rstrip('/')}/departing"
 
-    def history(path: str, batch_id: int) -> DataFrame | None:
+    def history(path: str, batch_id: int, like: DataFrame) -> DataFrame | None:
         if not path_exists(spark_, path):
             return None
-        return spark_.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
+        return _read_parts(spark_, path, like.schema).where(F.col("batch") < batch_id).drop("batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         legs = batch.select(
@@ -186,19 +206,19 @@ def stream_leg_pairs(
         )
         new_arr, new_dep = (side.persist() for side in pair_sides(legs))
         groups = join_pair_sides(new_arr, new_dep)
-        old_arr, old_dep = history(arriving_path, batch_id), history(departing_path, batch_id)
+        old_arr, old_dep = history(arriving_path, batch_id, new_arr), history(departing_path, batch_id, new_dep)
         if old_arr is not None:
             groups = groups.unionByName(join_pair_sides(old_arr, new_dep))
         if old_dep is not None:
             groups = groups.unionByName(join_pair_sides(new_arr, old_dep))
-        pairs = groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*PAIR_COLUMNS)
+        pairs = expand_copies(groups).select(*PAIR_COLUMNS)
         overwrite_batch(pairs, paths.output, batch_id)
         overwrite_batch(new_arr, arriving_path, batch_id)
         overwrite_batch(new_dep, departing_path, batch_id)
         new_arr.unpersist()
         new_dep.unpersist()
 
-    writer = flight_stream(spark, paths.source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
+    writer = flight_stream(spark, paths).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -225,7 +245,7 @@ def stream_upsert_corrections(spark: SparkSession, paths: StreamPaths, available
         merged = latest_per_key(combined.drop("part")).withColumn("part", _month_part())
         merged.write.mode("overwrite").partitionBy("part").parquet(f"{paths.output.rstrip('/')}/version={batch_id}")
 
-    writer = flight_stream(spark, paths.source).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
+    writer = flight_stream(spark, paths).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -241,9 +261,7 @@ def _versions_by_part(spark: SparkSession, table: str) -> dict[str, list[int]]:
     if not path_exists(spark, table):
         return {}
     jvm = spark.sparkContext._jvm
-    root = table if not is_local(table) else "file://" + local_path(table)
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, table)
     found: dict[str, list[int]] = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
@@ -286,9 +304,7 @@ def _complete_versions(spark: SparkSession, table: str) -> list[int]:
     if not path_exists(spark, table):
         return []
     jvm = spark.sparkContext._jvm
-    root = table if not is_local(table) else "file://" + local_path(table)
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, table)
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
@@ -303,8 +319,3 @@ def read_latest_counts(spark: SparkSession, table: str) -> DataFrame | None:
     if not versions:
         return None
     return spark.read.parquet(f"{table.rstrip('/')}/version={max(versions)}")
-
-
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A table written one partition per batch, without the batch column."""
-    return spark.read.parquet(path).select(*columns)

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from contrail.operators import legs, lookups, summaries
 from contrail.operators.features import flight_features
 from contrail.sources.tables import flights, lookup
@@ -64,7 +66,7 @@ def test_pairs_plan_is_an_equi_join_on_pruned_scans(spark, sf001):
     plan = physical(legs.leg_pairs(flights(spark, sf001)))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
-    assert "ReadSchema: struct<DAY_OF_WEEK:int,AIRLINE_ID:int,TAIL_NUM:string,FL_NUM:int" in plan or "TAIL_NUM" in plan
+    assert "ReadSchema: struct<DAY_OF_WEEK:int,AIRLINE_ID:int,TAIL_NUM:string,FL_NUM:int" in plan and "TAXI_OUT" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -143,3 +145,16 @@ def test_latest_per_key_limits_each_key_before_the_shuffle(spark, sf001):
 
     plan = physical(reports.upsert_flight_corrections(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 1
+
+
+def overnight_copies(spark, sf001, n):
+    """One made-up leg, due in before it is due out, ``n`` times: each copy pairs with every copy."""
+    leg = flights(spark, sf001).where("TAIL_NUM is not null and TAIL_NUM != ''").limit(1)
+    leg = leg.withColumns({"CRS_DEP_TIME": F.lit(2300), "CRS_ARR_TIME": F.lit(500)})
+    return leg.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(n)))).drop("_n")
+
+
+def test_many_copies_of_one_leg(spark, sf001):
+    assert len(legs.leg_pairs(overnight_copies(spark, sf001, 50_000)).take(5)) == 5
+    few = overnight_copies(spark, sf001, 37)
+    assert legs.leg_pairs(few).count() == legs.leg_pairs_rowwise(few).count() == 37 * 37

@@ -77,7 +77,13 @@ def test_stream_late_counts(spark, deliveries, tmp_path):
 def test_stream_dedupe(spark, deliveries, tmp_path):
     fl, folders = deliveries
     paths = run_twice(spark, folders, tmp_path, jobs.stream_dedupe_flights)
-    assert same(spark.read.parquet(paths.output).select(*FLIGHT_TABLE_COLUMNS), fl.distinct())
+    assert same(jobs.read_distinct_flights(spark, paths.output), fl.distinct())
+
+
+def test_stream_dedupe_keeps_months_that_arrive_late(spark, deliveries, tmp_path):
+    fl, folders = deliveries
+    paths = run_twice(spark, folders[::-1], tmp_path, jobs.stream_dedupe_flights)
+    assert same(jobs.read_distinct_flights(spark, paths.output), fl.distinct())
 
 
 def test_stream_leg_pairs(spark, deliveries, tmp_path):
@@ -110,3 +116,69 @@ def test_stream_quarantine(spark, tmp_path):
         folders.append(folder)
     paths = run_twice(spark, folders, tmp_path, jobs.stream_quarantine_lines)
     assert same(spark.read.parquet(paths.output), quarantine_lines(lines))
+
+
+def test_paths_without_a_scheme_belong_to_the_default_file_system(spark, deliveries, tmp_path):
+    """On a cluster /shared/out lies in the shared store, not on the machine: history there must be found."""
+    fl, folders = deliveries
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    (tmp_path / "store").mkdir()
+    conf.set("fs.viewfs.mounttable.shared.link./shared", f"file://{tmp_path}/store")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        def start(name, job, half):
+            for i, folder in half:
+                deliver(folder, str(tmp_path / "store" / name), f"{i:03d}")
+            paths = StreamPaths(f"/shared/{name}", f"/shared/{name}-out", f"/shared/{name}-ckpt")
+            run_available(job(spark, paths))
+            return paths
+
+        numbered, middle = list(enumerate(folders)), len(folders) // 2
+        pairs = lambda s, p: jobs.stream_leg_pairs(s, p, "/shared/legs")
+        for half in (numbered[:middle], numbered[middle:]):
+            upserts = start("upserts", jobs.stream_upsert_corrections, half)
+            paired = start("pairs", pairs, half)
+        assert same(jobs.latest_version(spark, upserts.output), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
+        assert same(spark.read.parquet(paired.output).select(*legs.PAIR_COLUMNS), legs.leg_pairs_rowwise(fl))
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_pairs_start_with_legs_that_cannot_pair(spark, deliveries, tmp_path):
+    fl, folders = deliveries
+    lone = str(tmp_path / "lone")
+    fl.withColumn("TAIL_NUM", F.lit(None).cast("string")).limit(20).coalesce(1).write.parquet(lone)
+    job = lambda s, p: jobs.stream_leg_pairs(s, p, str(tmp_path / "legs"))
+    paths = StreamPaths(str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"), batch_bytes=1)
+    deliver(lone, paths.source, "000")
+    run_available(job(spark, paths))
+    for i, folder in enumerate(folders[:3]):
+        deliver(folder, paths.source, f"1{i:02d}")
+    run_available(job(spark, paths))
+    want = legs.leg_pairs_rowwise(spark.read.parquet(*folders[:3]))
+    assert same(spark.read.parquet(paths.output).select(*legs.PAIR_COLUMNS), want)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_dedupe_flights, jobs.stream_upsert_corrections])
+def test_batch_that_fails_after_its_first_write_is_replayed(spark, deliveries, tmp_path, monkeypatch, job):
+    fl, folders = deliveries
+    paths = StreamPaths(str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    for i, folder in enumerate(folders):
+        deliver(folder, paths.source, f"{i:03d}")
+    writer = type(fl.write)
+    write = writer.parquet
+
+    def write_then_fail(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        raise OSError("stopped after the write")
+
+    monkeypatch.setattr(writer, "parquet", write_then_fail)
+    with pytest.raises(Exception, match="stopped after the write"):
+        run_available(job(spark, paths))
+    monkeypatch.undo()
+    run_available(job(spark, paths))
+    if job is jobs.stream_dedupe_flights:
+        assert same(jobs.read_distinct_flights(spark, paths.output), fl.distinct())
+    else:
+        assert same(jobs.latest_version(spark, paths.output), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
