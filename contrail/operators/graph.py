@@ -166,4 +166,6 @@ def traffic_rank(
         dangling = summary["dangling"] or 0.0
         if summary["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {summary['delta']:.1e} after {max_iter} steps; allow more or lower the damping")
     return ranks.select(F.col("airport_id").cast("int"), F.col("rank").cast("double"))

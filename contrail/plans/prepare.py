@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from contrail.operators.legs import PAIR_COLUMNS, leg_pairs
 from contrail.session import path_exists
-from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_lines, read_flight_files
+from contrail.sources.flight_csv import bad_lines, number_lines, read_flight_files
 from contrail.sources.sinks import read_csv, write_csv
 
 PAIR_SCHEMA = T.StructType(
@@ -68,11 +68,6 @@ def monthly_lines(spark: SparkSession, header_paths: list[str], headerless_paths
     return out
 
 
-def monthly_rows(spark: SparkSession, header_paths: list[str], headerless_paths: list[str]) -> DataFrame:
-    """Typed flight rows of all valid data lines, months combined by position."""
-    return lines_to_rows(monthly_lines(spark, header_paths, headerless_paths), header_files=F.col("has_header"))
-
-
 def prepare_flights(
     spark: SparkSession,
     header_paths: list[str],

@@ -27,11 +27,6 @@ FEATURE_SCHEMA = T.StructType(
 )
 
 
-def export_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as CSV with a header into the new folder ``path``."""
-    write_csv(df, path, partition_by=partition_by)
-
-
 def csv_round_trip(spark: SparkSession, df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it back with ``schema``.
 
@@ -80,10 +75,6 @@ def single_file_pairs(spark: SparkSession, tables_dir: str, path: str | None = N
     return describe_csv_folder(spark, path)
 
 
-def read_single_file_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, PAIR_SCHEMA)
-
-
 def labeled_features_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The analysis table (features plus every label) written as Parquet partitioned by MONTH, read back."""
     path = path or new_work_path(spark, "flight-features-labeled")

@@ -59,10 +59,3 @@ CLOCK_COLUMNS = ["CRS_DEP_TIME", "DEP_TIME", "WHEELS_OFF", "WHEELS_ON", "CRS_ARR
 
 # Natural key of a flight leg as delivered.
 LEG_KEY = ["FL_DATE", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "CRS_DEP_TIME"]
-
-LOOKUP_SCHEMA = T.StructType(
-    [T.StructField("Code", T.IntegerType(), True), T.StructField("Description", T.StringType(), True)]
-)
-LOOKUP_DDL = "Code INT, Description STRING"
-
-LOOKUP_TABLES = ["weekday_codes", "month_codes", "quarter_codes", "airport_codes", "airline_codes"]

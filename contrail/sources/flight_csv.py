@@ -157,8 +157,13 @@ def number_scanned_lines(scan: DataFrame) -> DataFrame:
 def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(file_name, line_no, line) for every line of the files, empty lines included.
 
-    ``line`` keeps a trailing CR if the file has CRLF ends.
+    ``line`` comes without its line end, LF or CRLF.  File splits otherwise
+    follow the current number of cores; a session that leaves them open gets
+    today's number fixed, so that executors may join or leave between the
+    counting and the numbering pass.
     """
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     return number_scanned_lines(scan_lines(spark, paths))
 
 
@@ -208,11 +213,11 @@ def lines_to_rows(lines: DataFrame, header_files: Column | None = None, with_fil
 
 
 def bad_lines(lines: DataFrame, header_files: Column | None = None) -> DataFrame:
-    """(file_name, line_no, line) of every line that is neither data, an expected header nor empty."""
+    """(file_name, line_no, line) of every line that is neither data nor an expected header; empty lines too."""
     parsed = parse_lines(lines)
     if header_files is not None:
         parsed = parsed.where(~(header_files & (F.col("line_no") == 1)))
-    return parsed.where(F.col("status").isin("bad", "header")).select("file_name", "line_no", "line")
+    return parsed.where(F.col("status").isin("bad", "empty", "header")).select("file_name", "line_no", "line")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

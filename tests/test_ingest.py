@@ -38,6 +38,6 @@ def test_reruns_and_late_files_load_each_file_once(spark, scratch_dir):
         ("2015-06-b000.csv", 6, "2015-06-03"),
     ]
     quarantined = sorted((r.file_name, r.line_no) for r in ingest.read_quarantine(spark, bad).collect())
-    assert quarantined == [("2015-05-b000.csv", 2), ("2015-05-b000.csv", 3)]
+    assert quarantined == [("2015-04-b000.csv", 4), ("2015-05-b000.csv", 2), ("2015-05-b000.csv", 3)]
     months = sorted(p for p in os.listdir(table) if p.startswith("MONTH="))
     assert months == ["MONTH=4", "MONTH=5", "MONTH=6"]
