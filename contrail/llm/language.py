@@ -65,21 +65,21 @@ def profile(text: str, at_once: int = 1 << 20) -> np.ndarray:
     return counts / max(1e-9, np.linalg.norm(counts))
 
 
-def fit_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 50.0, steps: int = 150) -> np.ndarray:
+def fit_svm(x: np.ndarray, positive: np.ndarray, negative: np.ndarray, penalty: float = 50.0, steps: int = 150) -> np.ndarray:
     """Linear SVM with squared hinge loss by accelerated gradient steps; the last weight is the bias.
 
-    Both sides count alike, however many rows each has.  Rows of ``x`` have
-    length 1, which bounds the curvature and so fixes the step.
+    Both sides count alike, however many rows each has; rows of neither side
+    don't count.  Rows of ``x`` have length 1, which bounds the curvature and
+    so fixes the step.  ``x`` is used as it is, never copied or widened.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    y = np.where(positive, 1.0, -1.0)
-    weight = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    w = ahead = np.zeros(x.shape[1])
-    step = 1 / (1 + 4 * penalty)
+    y = positive.astype(x.dtype) - negative.astype(x.dtype)
+    weight = (positive * 0.5 / max(1, positive.sum()) + negative * 0.5 / max(1, negative.sum())).astype(x.dtype)
+    w = ahead = np.zeros(x.shape[1] + 1, x.dtype)
+    step = x.dtype.type(1 / (1 + 4 * penalty))
     for t in range(1, steps + 1):
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (ahead - 2 * penalty * ((weight * y * slack) @ x))
-        ahead = new + (t - 1) / (t + 2) * (new - w)
+        pull = weight * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        new = ahead - step * (ahead - x.dtype.type(2 * penalty) * np.append(pull @ x, pull.sum()))
+        ahead = new + x.dtype.type((t - 1) / (t + 2)) * (new - w)
         w = new
     return w
 
@@ -128,26 +128,26 @@ def fit_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> La
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "x": [profile(t).astype(np.float32) for t in rows["text"]]})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "x": [profile(t).astype(np.float16).tobytes() for t in rows["text"]]})
 
     # The chosen ids are at most max_rows numbers.
     rows = (
         usable.select("doc_id", "lang", "text").join(F.broadcast(ids), "doc_id")
-        .mapInPandas(extract, "doc_id long, lang string, x array<float>")
+        .mapInPandas(extract, "doc_id long, lang string, x binary")
         .orderBy("doc_id", "lang", F.hash("x")).limit(2 * max_rows).toPandas()
     )
     model = LanguageModel()
     if rows.empty:
         return model
-    x, lang = np.stack(rows["x"].to_numpy()), rows["lang"].to_numpy()
+    lang, x = rows["lang"].to_numpy(), np.frombuffer(b"".join(rows.pop("x")), np.float16).reshape(-1, BUCKETS).astype(np.float32)
+    del rows
     family = np.array([family_of(k) for k in lang])
     model.languages = {str(f): sorted(map(str, set(lang[family == f]))) for f in sorted(set(family))}
     if len(model.languages) > 1:
-        model.family = {f: fit_svm(x, family == f) for f in model.languages}
+        model.family = {f: fit_svm(x, family == f, family != f) for f in model.languages}
     for langs in model.languages.values():
         for a, b in combinations(langs, 2):
-            either = (lang == a) | (lang == b)
-            model.pair[a, b] = fit_svm(x[either], lang[either] == a)
+            model.pair[a, b] = fit_svm(x, lang == a, lang == b)
     return model
 
 
