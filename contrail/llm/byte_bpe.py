@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 #: A word start: no match of the split pattern reaches over it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 1 << 18
+#: Rows worked on at a time; their texts and ids are in memory together.
+SLICE_ROWS = 256
 
 
 def byte_characters() -> dict[str, int]:
@@ -30,18 +32,12 @@ def byte_characters() -> dict[str, int]:
     return {**{chr(b): b for b in plain}, **{chr(256 + i): b for i, b in enumerate(others)}}
 
 
-class ByteBPE:
-    """Encodes and decodes with the vocabulary of a ``tokenizers`` JSON text."""
+class Encoder:
+    """Encodes with the vocabulary of a ``tokenizers`` JSON text."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        table = byte_characters()
-        special = {t["content"] for t in json.loads(definition).get("added_tokens", [])}
-        vocabulary = self.tokenizer.get_vocab()
-        self.bytes_of = [b""] * (max(vocabulary.values(), default=-1) + 1)
-        for token, i in vocabulary.items():
-            self.bytes_of[i] = token.encode() if token in special else bytes(table[c] for c in token)
 
     def encode(self, text: str, offsets: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Token ids, and on request the position of each token's first character.
@@ -61,13 +57,31 @@ class ByteBPE:
             at = end
         return np.concatenate(ids), np.concatenate(starts) if offsets else None
 
+
+class Decoder:
+    """The bytes of every token of a ``tokenizers`` JSON text; needs no tokenizer."""
+
+    def __init__(self, definition: str):
+        table = byte_characters()
+        parsed = json.loads(definition)
+        special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
+        vocabulary = {**parsed["model"]["vocab"], **special}
+        self.bytes_of = [b""] * (max(vocabulary.values(), default=-1) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_of[i] = token.encode() if token in special else bytes(table[c] for c in token)
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> ByteBPE:
-    return ByteBPE(definition)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=1)
+def _decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
 def read_vocabulary(path: str) -> str:
@@ -84,9 +98,17 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.int64)]).astype(kind.to_pandas_dtype()), kind))
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool = True) -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(i, SLICE_ROWS)
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool = True, packed: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and, on request, ``token_starts`` in place of the text.
 
+    ``token_ids`` is an array, or if ``packed`` a binary of little-endian
+    unsigned 32-bit integers, as training loaders map into memory.
     Null and empty texts have no tokens; special tokens in a text are ordinary
     text; columns of the result's names are replaced.
     """
@@ -95,29 +117,33 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for batch in batches:
-            found = [codec.encode(t or "", offsets) for t in batch.column(text).to_pylist()]
-            columns = {"token_ids": _lists([ids for ids, _ in found], pa.int32())}
+        encoder = _encoder(shared.value)
+        for batch in _slices(batches):
+            found = [encoder.encode(t or "", offsets) for t in batch.column(text).to_pylist()]
+            ids = [ids for ids, _ in found]
+            columns = {"token_ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()) if packed else _lists(ids, pa.int32())}
             if offsets:
                 columns["token_starts"] = _lists([starts for _, starts in found], pa.int32())
             yield _append(batch.select(keep), columns)
 
     rows = docs.select(*[f"`{c}`" for c in [*keep, text]])
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} array<int>" for c in new)])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {'binary' if packed and c == 'token_ids' else 'array<int>'}" for c in new)])
     return rows.mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids") -> DataFrame:
-    """``tokens`` with ``decoded``: the bytes that its ids stand for; null ids give no bytes."""
+    """``tokens`` with ``decoded``: the bytes that its ids (an array or packed) stand for; null ids give no bytes."""
     keep = [c for c in tokens.columns if c != "decoded"]
+    packed = tokens.schema[ids].dataType.typeName() == "binary"
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def numbers(row: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(row.as_py(), "<u4") if packed else row.values.to_numpy()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared.value)
-        for batch in batches:
-            lists = batch.column(ids)
-            rows = [codec.decode(lists[i].values.to_numpy()) if lists[i].is_valid else b"" for i in range(len(lists))]
+        decoder = _decoder(shared.value)
+        for batch in _slices(batches):
+            rows = [decoder.decode(numbers(x)) if x.is_valid else b"" for x in batch.column(ids)]
             yield _append(batch.select(keep), {"decoded": pa.array(rows, pa.binary())})
 
     schema = ", ".join([*(f"`{c}` {tokens.schema[c].dataType.simpleString()}" for c in keep), "decoded binary"])

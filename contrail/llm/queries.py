@@ -5,12 +5,9 @@ Each function takes ``(spark, tables_dir)`` and works on every row of its table.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from pathlib import Path
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,14 +97,9 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     definition = vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest() for i in ids], dtype=object)
-
-    return decode(encode(docs, definition, offsets=False), definition).select(
+    return decode(encode(docs, definition, offsets=False, packed=True), definition).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -112,11 +112,15 @@ def test_token_ids_and_round_trip(spark, odd):
     for r in rows:
         assert r.token_ids == plain.encode_ordinary(r.raw or "") and bytes(r.decoded) == (r.raw or "").encode()
         assert all(0 <= s < len(r.raw) for s in r.token_starts) and r.token_starts == sorted(r.token_starts)
+    packed = byte_bpe.decode(byte_bpe.encode(odd.withColumn("raw", odd.text), definition, offsets=False, packed=True), definition).collect()
+    assert len(packed) == len(ODD)
+    for r in packed:
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == plain.encode_ordinary(r.raw or "") and bytes(r.decoded) == (r.raw or "").encode()
 
 
 def test_long_texts_are_cut_without_a_trace(monkeypatch):
     definition = byte_bpe.read_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    codec, text = byte_bpe.ByteBPE(definition), "it's 12  é😀 <|endoftext|>\n\n x," * 30
+    codec, text = byte_bpe.Encoder(definition), "it's 12  é😀 <|endoftext|>\n\n x," * 30
     whole = codec.encode(text)
     monkeypatch.setattr(byte_bpe, "PIECE_CHARS", 7)
     assert all(np.array_equal(a, b) for a, b in zip(whole, codec.encode(text)))
