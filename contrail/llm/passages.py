@@ -1,7 +1,9 @@
 """Passages that repeat across documents: paragraph MinHash, banding, exact check.
 
 1. A paragraph is a line of a text; short ones (headings, greetings) repeat by
-   nature and are left alone.
+   nature and are left alone.  A passage may also lie inside a longer line or
+   run over several short ones, so every stretch of words counts as a sliding
+   paragraph too.
 2. Each paragraph gets a MinHash signature of its word shingles, cut into as
    many bands as high recall at the wanted similarity needs.  Paragraphs that
    agree in a band are tied to the first one of that band.
@@ -9,14 +11,21 @@
    decides.  Large groups are compared in blocks of bounded size.
 4. Connected paragraphs are one passage.  Its first place stays, the others are
    marked for removal.
+
+A sliding paragraph's signature is the least hash of its shingles.  Neighbours
+mostly share it, so one excerpt is kept for each place of such a minimum, and
+places are joined if their excerpts are equal: a Jaccard similarity of 1.  Any
+run of 49 equal words holds an equal excerpt of 25, wherever its lines break.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +38,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 MIN_WORDS = 25
 BLOCK_ROWS = 1024
+#: Texts hashed at a time when looking for excerpts.
+SLICE_ROWS = 256
 POLYNOMIAL = np.uint64(0xD1342543DE82EF95)
 
 
@@ -37,14 +48,14 @@ def tune_bands(similarity: float, recall: float = 0.999, rows: int = 3) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def shingle_hashes(paragraphs: list[str], shingle: int = SHINGLE) -> list[np.ndarray]:
-    """For each paragraph, 64-bit hashes of its word shingles, repeats included; a short one is one shingle.
+def word_shingles(texts: list[str], shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of all texts: a 64-bit hash of the shingle that starts there, its text, and its line in that text.
 
     A word's hash is a polynomial of its bytes, taken for all words at once as
-    a difference of running sums.
+    a difference of running sums.  Shingles end with their text.
     """
-    ends = np.cumsum([len(p.encode("utf-8", "replace")) + 1 for p in paragraphs])
-    data = np.frombuffer(("\n".join(paragraphs) + "\n").encode("utf-8", "replace"), np.uint8)
+    ends = np.cumsum([len(t.encode("utf-8", "replace")) + 1 for t in texts])
+    data = np.frombuffer(("\n".join(texts) + "\n").encode("utf-8", "replace"), np.uint8)
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
@@ -56,17 +67,52 @@ def shingle_hashes(paragraphs: list[str], shingle: int = SHINGLE) -> list[np.nda
     mixed = np.zeros(len(words), np.uint64)
     for i in range(shingle):
         inside = np.zeros(len(words), np.uint64)
-        same = owner[i:] == owner[: len(words) - i]
-        inside[: len(words) - i][same] = words[i:][same]
+        left = max(0, len(words) - i)
+        same = owner[i:] == owner[:left]
+        inside[:left][same] = words[i:][same]
         mixed = (mixed ^ inside) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    whole = np.zeros(len(words), bool)
+    breaks = np.flatnonzero(data == 0x0A)
+    line = np.searchsorted(breaks, start) - np.searchsorted(breaks, np.concatenate([[0], ends[:-1]]))[owner]
+    return mixed, owner, line
+
+
+def shingle_hashes(paragraphs: list[str], shingle: int = SHINGLE) -> list[np.ndarray]:
+    """For each paragraph, 64-bit hashes of its word shingles, repeats included; a short one is one shingle."""
+    mixed, owner, _ = word_shingles(paragraphs, shingle)
+    whole = np.zeros(len(mixed), bool)
     last = shingle - 1
-    whole[: max(0, len(words) - last)] = owner[last:] == owner[: max(0, len(words) - last)]
+    whole[: max(0, len(mixed) - last)] = owner[last:] == owner[: max(0, len(mixed) - last)]
     whole |= np.diff(owner, prepend=-1) != 0
     return np.split(mixed[whole], np.searchsorted(owner[whole], np.arange(1, len(paragraphs))))
 
 
+def excerpts(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE) -> dict[str, np.ndarray]:
+    """Excerpts of ``words`` words at the least shingle of every ``words`` neighbouring starts.
+
+    Arrays, one value an excerpt: ``text`` (its index), ``paragraph`` (the line
+    it starts in), ``first_word`` (in that line) and ``key`` (hash of its words).
+    The choice depends on the words around it only, not on the other texts.
+    """
+    mixed, owner, line = word_shingles(texts, shingle)
+    n, gap = len(mixed), words - 1
+    fits = np.zeros(n, bool)
+    fits[: max(0, n - gap)] = owner[gap:] == owner[: max(0, n - gap)]
+    # Starts that do not fit end every text: as many as keep a stretch from reaching into the next one.
+    order = np.full(n + 2 * gap, np.iinfo(np.uint64).max)
+    order[gap : gap + n][fits] = mixed[fits] >> np.uint64(1)
+    least = np.lib.stride_tricks.sliding_window_view(order, words).argmin(axis=1) + np.arange(n + gap) - gap
+    at = np.unique(least[(least >= 0) & (least < n)])
+    at = at[fits[at]]
+    powers = np.cumprod(np.full(n, POLYNOMIAL, np.uint64))
+    back = np.cumprod(np.full(n, pow(int(POLYNOMIAL), -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * powers, dtype=np.uint64)])
+    new_line = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    line_start = new_line[np.searchsorted(new_line, at, side="right") - 1]
+    key = (sums[at + words - shingle + 1] - sums[at]) * back[at]
+    return {"text": owner[at], "paragraph": line[at], "first_word": at - line_start, "key": key.view(np.int64)}
+
+
 def band_keys(shingles: list[np.ndarray], bands: int, rows: int = 3) -> np.ndarray:
     """For each set of shingles, one 64-bit key for each band of its MinHash signature."""
     key = np.tile(np.arange(bands, dtype=np.uint64), (len(shingles), 1))
@@ -106,14 +152,38 @@ def similar_groups(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
     return group
 
 
+def repeated_excerpts(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
+    """Places of the excerpts of ``docs`` (``doc_id``, ``text``) that stand in two documents or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(i, SLICE_ROWS)
+                found = excerpts([t or "" for t in part.column("text").to_pylist()], min_words, shingle)
+                places = [pa.array(found[c], kind) for c, kind in (("paragraph", pa.int32()), ("first_word", pa.int32()), ("key", pa.int64()))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(found["text"])), *places], ["doc_id", "paragraph", "first_word", "key"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    places = cut(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph int, first_word int, key long"))
+    place = F.struct("doc_id", "paragraph", "first_word")
+    repeated = places.groupBy("key").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
+    return places.join(repeated, "key").select(
+        "doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id"),
+        F.col("first.doc_id").alias("first_doc_id"), (place != F.col("first")).alias("removed"),
+    )
+
+
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, similarity: float = SIMILARITY, shingle: int = SHINGLE
 ) -> DataFrame:
     """Every place of a paragraph that also stands, alike or nearly so, in another document.
 
-    Columns: ``doc_id``, ``paragraph`` (line number from 0), ``n_words``,
-    ``passage_id`` (one number for all places of a passage), ``first_doc_id``
-    and ``removed`` (false for the first place by id and line).
+    Columns: ``doc_id``, ``paragraph`` (line number from 0), ``first_word`` (in
+    that line, from 0), ``n_words``, ``passage_id`` (one number for all places
+    of a passage), ``first_doc_id`` and ``removed`` (false for the first place
+    by id and line).  Whole lines and excerpts of ``min_words`` words are
+    reported alike, so places may overlap; an excerpt may run over the end of
+    its line.
 
     Null and empty texts and documents without an id have no passages.  A
     paragraph repeated only inside one document is not reported; repeated rows
@@ -159,7 +229,9 @@ def repeated_passages(
     )
     kept = found.join(passages, "passage_id")
     first_line = kept.where("doc_id = first_doc_id").groupBy("passage_id").agg(F.min("paragraph").alias("_line"))
-    return kept.join(first_line, "passage_id").select(
-        "doc_id", "paragraph", "n_words", "passage_id", "first_doc_id",
+    whole_lines = kept.join(first_line, "passage_id").select(
+        "doc_id", "paragraph", F.lit(0).alias("first_word"), F.col("n_words").cast("long").alias("n_words"), "passage_id", "first_doc_id",
         ((F.col("doc_id") != F.col("first_doc_id")) | (F.col("paragraph") != F.col("_line"))).alias("removed"),
     )
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+    return whole_lines.union(repeated_excerpts(named, min_words, shingle))

@@ -71,7 +71,9 @@ def test_passages_equal_brute_force(spark, monkeypatch):
         own.append((doc, "\n".join([" ".join(paragraph()), " ".join(changed), "Short line."])))
     twice = " ".join(paragraph())
     docs = spark.createDataFrame([*own, (90, f"{twice}\n{twice}"), (91, None), (92, ""), (None, own[0][1]), own[3]], "doc_id long, text string")
-    found = passages.repeated_passages(docs).collect()
+    everything = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.paragraph) for r in everything} == {(d, 1) for d in range(30)}
+    found = [r for r in everything if r.n_words == 130]
     members = defaultdict(set)
     for r in found:
         members[r.passage_id].add((r.doc_id, r.paragraph))
@@ -80,6 +82,32 @@ def test_passages_equal_brute_force(spark, monkeypatch):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_longer_lines_and_across_short_ones(spark):
+    rng = np.random.default_rng(9)
+    words = lambda n: [f"w{k}" for k in rng.integers(0, 10**6, n)]
+    shared = words(49)
+    inside = " ".join([*words(300), *shared, *words(200)])
+    across = "\n".join(["Title", *[" ".join(shared[i : i + 7]) for i in range(0, 49, 7)], " ".join(words(60))])
+    docs = spark.createDataFrame([(3, inside), (5, across), (7, " ".join(words(400))), (8, "one two"), (9, "\n \n"), (None, inside), (4, None)], "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == {3, 5}
+    text = {r.doc_id: (r.text or "").split("\n") for r in docs.where("doc_id is not null").collect()}
+    for r in found:
+        place = " ".join(text[r.doc_id][r.paragraph :]).split()[r.first_word : r.first_word + r.n_words]
+        assert " ".join(place) in " ".join(shared) and r.first_doc_id == 3 and r.removed == (r.doc_id == 5)
+
+
+def test_excerpts_do_not_depend_on_other_texts():
+    rng = np.random.default_rng(10)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 50, n)) for n in (0, 1, 24, 25, 26, 80, 500, 3)]
+    together = passages.excerpts(texts)
+    for i, text in enumerate(texts):
+        alone = passages.excerpts([text])
+        for name in ("paragraph", "first_word", "key"):
+            assert alone[name].tolist() == together[name][together["text"] == i].tolist()
+        assert (len(alone["key"]) > 0) == (len(text.split()) >= 25)
+
+
 @pytest.mark.parametrize("whole", [False, True])
 def test_mix_meets_its_targets(spark, whole):
     rng = np.random.default_rng(8)
