@@ -152,8 +152,8 @@ def similar_groups(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
     return group
 
 
-def repeated_excerpts(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
-    """Places of the excerpts of ``docs`` (``doc_id``, ``text``) that stand in two documents or more."""
+def excerpt_places(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
+    """Where the excerpts of ``docs`` (``doc_id``, ``text``) stand; equal ones have the same ``passage_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,13 +164,8 @@ def repeated_excerpts(docs: DataFrame, min_words: int, shingle: int) -> DataFram
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(found["text"])), *places], ["doc_id", "paragraph", "first_word", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    places = cut(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph int, first_word int, key long"))
-    place = F.struct("doc_id", "paragraph", "first_word")
-    repeated = places.groupBy("key").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last")
-    return places.join(repeated, "key").select(
-        "doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id"),
-        F.col("first.doc_id").alias("first_doc_id"), (place != F.col("first")).alias("removed"),
-    )
+    found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph int, first_word int, key long")
+    return found.select("doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id"))
 
 
 def repeated_passages(
@@ -221,17 +216,14 @@ def repeated_passages(
         return pd.DataFrame({"a": key[moved], "b": key[group[moved]]})
 
     groups = connected_components(tasks.groupBy("task").applyInPandas(verify, "a long, b long"))
-    found = places.drop("bands").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("passage_id", F.coalesce("component", "key"))
-    passages = (
-        found.groupBy("passage_id")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-        .where("first_doc_id != _last").drop("_last")
-    )
-    kept = found.join(passages, "passage_id")
-    first_line = kept.where("doc_id = first_doc_id").groupBy("passage_id").agg(F.min("paragraph").alias("_line"))
-    whole_lines = kept.join(first_line, "passage_id").select(
-        "doc_id", "paragraph", F.lit(0).alias("first_word"), F.col("n_words").cast("long").alias("n_words"), "passage_id", "first_doc_id",
-        ((F.col("doc_id") != F.col("first_doc_id")) | (F.col("paragraph") != F.col("_line"))).alias("removed"),
+    whole_lines = places.drop("bands").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "doc_id", "paragraph", F.lit(0).alias("first_word"), F.col("n_words").cast("long").alias("n_words"), F.coalesce("component", "key").alias("passage_id")
     )
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    return whole_lines.union(repeated_excerpts(named, min_words, shingle))
+    found = cut(whole_lines.union(excerpt_places(named, min_words, shingle)))
+    place = F.struct("doc_id", "paragraph", "first_word")
+    # Stored first, so that the join below reads two plain tables: Spark then splits a passage that holds a large part of all rows.
+    repeated = cut(found.groupBy("passage_id").agg(F.min(place).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id != last"))
+    return found.join(repeated, "passage_id").select(
+        "doc_id", "paragraph", "first_word", "n_words", "passage_id", F.col("first.doc_id").alias("first_doc_id"), (place != F.col("first")).alias("removed")
+    )
