@@ -12,10 +12,11 @@
 4. Connected paragraphs are one passage.  Its first place stays, the others are
    marked for removal.
 
-A sliding paragraph's signature is the least hash of its shingles.  Neighbours
-mostly share it, so one excerpt is kept for each place of such a minimum, and
-places are joined if their excerpts are equal: a Jaccard similarity of 1.  Any
-run of 49 equal words holds an equal excerpt of 25, wherever its lines break.
+Near copies of 50 words or more always share 25 words in a row at the default
+similarity, unless they repeat themselves: one changed word costs five shingles.
+So finding every equal run of 25 words finds them all, wherever their lines
+break.  Few runs are looked at: each holds a seed, a shorter run chosen by its
+words alone, and only runs around seeds that several documents have can repeat.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 MIN_WORDS = 25
 BLOCK_ROWS = 1024
-#: Texts hashed at a time when looking for excerpts.
+#: Texts hashed at a time when looking for equal runs.
 SLICE_ROWS = 256
 POLYNOMIAL = np.uint64(0xD1342543DE82EF95)
 
@@ -87,30 +88,64 @@ def shingle_hashes(paragraphs: list[str], shingle: int = SHINGLE) -> list[np.nda
     return np.split(mixed[whole], np.searchsorted(owner[whole], np.arange(1, len(paragraphs))))
 
 
-def excerpts(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE) -> dict[str, np.ndarray]:
-    """Excerpts of ``words`` words at the least shingle of every ``words`` neighbouring starts.
+def run_keys(mixed: np.ndarray, at: np.ndarray, words: int, shingle: int) -> np.ndarray:
+    """One 64-bit hash for each run of ``words`` words that starts at ``at``, from the shingles inside it."""
+    powers = np.cumprod(np.full(len(mixed), POLYNOMIAL, np.uint64))
+    back = np.cumprod(np.full(len(mixed), pow(int(POLYNOMIAL), -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * powers, dtype=np.uint64)])
+    return ((sums[at + words - shingle + 1] - sums[at]) * back[at]).view(np.int64)
+
+
+def run_fits(owner: np.ndarray, words: int) -> np.ndarray:
+    """For each word, whether a run of ``words`` words from there ends inside its text."""
+    fits, left = np.zeros(len(owner), bool), max(0, len(owner) - words + 1)
+    fits[:left] = owner[words - 1 :] == owner[:left]
+    return fits
+
+
+def seed_words(words: int, shingle: int) -> int:
+    """Length of the seeds of runs of ``words`` words: short ones are fewer, but repeat by chance."""
+    return max(shingle, words // 3)
+
+
+def seeds(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE) -> dict[str, np.ndarray]:
+    """Short runs, of which every run of ``words`` words holds one, and equal runs the same one.
+
+    Arrays, one value a seed: ``text`` (its index), ``word`` (in that text) and
+    ``key`` (hash of its words).  It is the one with the least first shingle.
+    """
+    mixed, owner, _ = word_shingles(texts, shingle)
+    length = seed_words(words, shingle)
+    n, starts = len(mixed), words - length + 1
+    fits = run_fits(owner, length)
+    # Starts that do not fit come last in order; a stretch of starts may reach into the next text, which only adds seeds.
+    order = np.full(n + 2 * (starts - 1), np.iinfo(np.uint64).max)
+    order[starts - 1 : starts - 1 + n][fits] = mixed[fits] >> np.uint64(1)
+    least = np.lib.stride_tricks.sliding_window_view(order, starts).argmin(axis=1) + np.arange(n + starts - 1) - starts + 1
+    at = np.unique(least[(least >= 0) & (least < n)])
+    at = at[fits[at]]
+    return {"text": owner[at], "word": at - np.searchsorted(owner, owner[at]), "key": run_keys(mixed, at, length, shingle)}
+
+
+def excerpts(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE, near: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """Every run of ``words`` words, or those around the seeds ``near`` (text and word of each).
 
     Arrays, one value an excerpt: ``text`` (its index), ``paragraph`` (the line
     it starts in), ``first_word`` (in that line) and ``key`` (hash of its words).
-    The choice depends on the words around it only, not on the other texts.
     """
     mixed, owner, line = word_shingles(texts, shingle)
-    n, gap = len(mixed), words - 1
-    fits = np.zeros(n, bool)
-    fits[: max(0, n - gap)] = owner[gap:] == owner[: max(0, n - gap)]
-    # Starts that do not fit end every text: as many as keep a stretch from reaching into the next one.
-    order = np.full(n + 2 * gap, np.iinfo(np.uint64).max)
-    order[gap : gap + n][fits] = mixed[fits] >> np.uint64(1)
-    least = np.lib.stride_tricks.sliding_window_view(order, words).argmin(axis=1) + np.arange(n + gap) - gap
-    at = np.unique(least[(least >= 0) & (least < n)])
-    at = at[fits[at]]
-    powers = np.cumprod(np.full(n, POLYNOMIAL, np.uint64))
-    back = np.cumprod(np.full(n, pow(int(POLYNOMIAL), -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * powers, dtype=np.uint64)])
+    wanted = run_fits(owner, words)
+    if near is not None:
+        text_start = np.searchsorted(owner, near[0])
+        last = text_start + near[1]
+        change = np.zeros(len(mixed) + 1, np.int64)
+        np.add.at(change, np.maximum(text_start, last - words + seed_words(words, shingle)), 1)
+        np.add.at(change, last + 1, -1)
+        wanted &= np.cumsum(change)[:-1] > 0
+    at = np.flatnonzero(wanted)
     new_line = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
     line_start = new_line[np.searchsorted(new_line, at, side="right") - 1]
-    key = (sums[at + words - shingle + 1] - sums[at]) * back[at]
-    return {"text": owner[at], "paragraph": line[at], "first_word": at - line_start, "key": key.view(np.int64)}
+    return {"text": owner[at], "paragraph": line[at], "first_word": at - line_start, "key": run_keys(mixed, at, words, shingle)}
 
 
 def band_keys(shingles: list[np.ndarray], bands: int, rows: int = 3) -> np.ndarray:
@@ -153,18 +188,35 @@ def similar_groups(shingles: list[np.ndarray], similarity: float) -> np.ndarray:
 
 
 def excerpt_places(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
-    """Where the excerpts of ``docs`` (``doc_id``, ``text``) stand; equal ones have the same ``passage_id``."""
+    """Where runs of ``min_words`` words stand that other ``docs`` (``doc_id``, ``text``) may have too; equal ones have the same ``passage_id``."""
+
+    def rows(part: pa.RecordBatch, ids: list[str], found: dict[str, np.ndarray], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+        owner = pa.array(found["text"])
+        return pa.RecordBatch.from_arrays([*[part.column(c).take(owner) for c in ids], *[pa.array(found[c], k) for c, k in kinds.items()]], [*ids, *kinds])
+
+    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(i, SLICE_ROWS)
+                found = seeds([t or "" for t in part.column("text").to_pylist()], min_words, shingle)
+                yield rows(part, ["doc_id", "version"], found, {"word": pa.int32(), "key": pa.int64()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(i, SLICE_ROWS)
-                found = excerpts([t or "" for t in part.column("text").to_pylist()], min_words, shingle)
-                places = [pa.array(found[c], kind) for c, kind in (("paragraph", pa.int32()), ("first_word", pa.int32()), ("key", pa.int64()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(found["text"])), *places], ["doc_id", "paragraph", "first_word", "key"])
+                words = part.column("near")
+                near = np.repeat(np.arange(part.num_rows), words.value_lengths().to_numpy()), words.flatten().to_numpy()
+                found = excerpts(part.column("text").to_pylist(), min_words, shingle, near)
+                yield rows(part, ["doc_id"], found, {"paragraph": pa.int32(), "first_word": pa.int32(), "key": pa.int64()})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, paragraph int, first_word int, key long")
+    # Rows of one id may have different texts.
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    places = cut(docs.mapInArrow(find_seeds, f"doc_id {kind}, version long, word int, key long"))
+    shared = cut(places.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("key"))
+    near = places.join(shared, "key").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
+    found = docs.join(near, ["doc_id", "version"]).select("doc_id", "text", "near").mapInArrow(find_excerpts, f"doc_id {kind}, paragraph int, first_word int, key long")
     return found.select("doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id"))
 
 
@@ -176,9 +228,8 @@ def repeated_passages(
     Columns: ``doc_id``, ``paragraph`` (line number from 0), ``first_word`` (in
     that line, from 0), ``n_words``, ``passage_id`` (one number for all places
     of a passage), ``first_doc_id`` and ``removed`` (false for the first place
-    by id and line).  Whole lines and excerpts of ``min_words`` words are
-    reported alike, so places may overlap; an excerpt may run over the end of
-    its line.
+    by id and line).  Whole lines and every run of ``min_words`` equal words are
+    reported alike, so places overlap; a run may go over the end of its line.
 
     Null and empty texts and documents without an id have no passages.  A
     paragraph repeated only inside one document is not reported; repeated rows

@@ -97,6 +97,28 @@ def test_passages_inside_longer_lines_and_across_short_ones(spark):
         assert " ".join(place) in " ".join(shared) and r.first_doc_id == 3 and r.removed == (r.doc_id == 5)
 
 
+def test_near_copies_of_fifty_words_inside_longer_lines_and_across_short_ones(spark):
+    rng = np.random.default_rng(11)
+    words = lambda n: [f"w{k}" for k in rng.integers(0, 10**6, n)]
+    rows = []
+    for pair in range(60):
+        shared = words(50 + pair % 21)
+        changed = [*shared[: len(shared) // 2], "changed", *shared[len(shared) // 2 + 1 :]]
+        lines = [" ".join(changed[i : i + 9]) for i in range(0, len(changed), 9)]
+        rows += [(2 * pair, " ".join([*words(80), *shared, *words(70)])), (2 * pair + 1, "\n".join([" ".join(words(20)), *lines, " ".join(words(20))]))]
+    found = passages.repeated_passages(spark.createDataFrame([*rows, (1000, " ".join(words(300)))], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(d, d - d % 2) for d in range(120)}
+
+
+def test_every_equal_run_holds_the_same_seed():
+    rng = np.random.default_rng(12)
+    words = lambda n: [f"w{k}" for k in rng.integers(0, 10**6, n)]
+    for _ in range(50):
+        run = words(25)
+        a, b = (set(passages.seeds(["x", " ".join([*words(30), *run, *words(n)]), "y"])["key"].tolist()) for n in (0, 40))
+        assert a & b
+
+
 def test_excerpts_do_not_depend_on_other_texts():
     rng = np.random.default_rng(10)
     texts = [" ".join(f"w{k}" for k in rng.integers(0, 50, n)) for n in (0, 1, 24, 25, 26, 80, 500, 3)]
