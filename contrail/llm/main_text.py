@@ -2,8 +2,8 @@
 
 Each block of text gives points for its length and commas, less its share of
 link text, to the elements around it: all to the parent, less to those further
-up.  The container with most points is the article; neighbours that look like
-it are parts of it.  Menus, footers, adverts and the like are left out first.
+up.  The container with most points is the article; neighbours with text of
+their own are parts of it.  Menus, footers, adverts and the like are left out first.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ CLOSES = {
 #: An element of these keeps what lies outside it open.
 FENCES = {"table", "ul", "ol", "dl", "div", "section", "article", "body", "html", "blockquote", "main", "select"}
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _NAME = re.compile(r"[a-z]+", re.I)
+_SENTENCE = re.compile(r"""[.!?…]["'”’»)]*(?:\s|$)|[。！？]""")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
@@ -117,6 +119,31 @@ class _Page(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _with_neighbours(page: _Page, best: int, letters: list[int], linked: list[int]) -> set[int]:
+    """``best`` and the elements beside it that are text of the article too.
+
+    A neighbour counts by its own text: few links, and a paragraph or at least
+    one sentence.  A heading belongs to what follows it.
+    """
+    said: dict[int, list[str]] = {}
+    beside = [i for i in range(len(page.tag)) if page.parent[i] == page.parent[best] and page.tag[i] in BLOCKS and letters[i]]
+    top = dict.fromkeys(beside)
+    for at, text, _ in page.blocks:
+        while at >= 0 and at not in top:
+            at = page.parent[at]
+        said.setdefault(at, []).append(text)
+    kept, follows = {best}, False
+    for i in reversed(beside):
+        if i != best and page.tag[i] in HEADINGS:
+            good = follows
+        else:
+            good = i == best or linked[i] <= letters[i] / 4 and (page.tag[i] == "p" or any(map(_SENTENCE.search, said.get(i, ()))))
+        if good:
+            kept.add(i)
+        follows = good
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space.
 
@@ -127,6 +154,9 @@ def main_text(html: str | None) -> str:
     n = len(page.tag)
     points, letters, linked = [0.0] * n, [0] * n, [0] * n
     for at, text, links in page.blocks:
+        if page.tag[at] in BLOCKS - FENCES and at:
+            letters[at] += len(text)
+            linked[at] += links
         worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
         if page.tag[at] in BLOCKS - FENCES and at:
             at = page.parent[at]
@@ -143,15 +173,18 @@ def main_text(html: str | None) -> str:
         return ""
     articles = [i for i in range(n) if page.tag[i] in ARTICLES and letters[i]]
     best = max(articles or range(n), key=lambda i: (points[i], -i))
-    kept = {best} | {
-        i for i in range(n)
-        if page.parent[i] == page.parent[best] and page.tag[i] in BLOCKS and points[i] > 0
-        and (points[i] >= points[best] / 5 if not articles else (page.tag[i], page.look[i]) == (page.tag[best], page.look[best]))
-    }
+    if articles:
+        kept = {i for i in range(n) if page.parent[i] == page.parent[best] and (page.tag[i], page.look[i]) == (page.tag[best], page.look[best]) and points[i] > 0}
+    else:
+        while page.parent[best] >= 0 and letters[page.parent[best]] == letters[best]:
+            best = page.parent[best]
+        kept = _with_neighbours(page, best, letters, linked)
     inside = [False] * n
     for i in range(n):
         inside[i] = i in kept or page.parent[i] >= 0 and inside[page.parent[i]]
-    return " ".join(text for at, text, _ in page.blocks if inside[at])
+    around = -1 if articles else page.parent[best]
+    loose = lambda at, text, links: at == around and links <= len(text) / 4 and _SENTENCE.search(text)
+    return " ".join(text for at, text, links in page.blocks if inside[at] or loose(at, text, links))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

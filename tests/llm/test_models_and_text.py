@@ -140,6 +140,14 @@ def test_main_text(article, text):
     assert main_text.main_text(PAGE % article if text != "Cut off &" else article) == text
 
 
+def test_text_beside_the_main_container():
+    body = "".join(f"<p>Paragraph {i}, with some words, and more of them.</p>" for i in range(10))
+    page = f"""<body><div><h1>Title</h1><p>A lead</p><div><div>{body}</div></div><p>Closing text</p><section><h2>Last</h2><p>A short end.</p></section>Loose words.
+    <h3>More</h3><ul><li><a href=1>One link.</a><li><a href=2>Another link.</a></ul></div></body>"""
+    text = main_text.main_text(page)
+    assert text.startswith("Title A lead Paragraph 0,") and text.endswith("more of them. Closing text Last A short end. Loose words.")
+
+
 def test_odd_pages(spark, odd):
     rows = main_text.extract_main_text(odd.withColumnRenamed("text", "html").withColumn("text", odd.score)).collect()
     assert sorted(r.text for r in rows) == sorted(" ".join((t or "").split()) for t in ODD)
