@@ -51,9 +51,14 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 def _is_left_out(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     if tag in LEFT_OUT:
         return True
-    if tag in ("html", "body") or tag in ARTICLES:
+    if tag in ("html", "body", "main"):
         return False
     for name, value in attributes:
+        # An article's class often lists what its page has ("has-sidebar"), so only whole names count.
+        if tag == "article" and name in ("class", "id", "role"):
+            if value and not LEFT_OUT_NAMES.isdisjoint(value.lower().split()):
+                return True
+            continue
         if name in ("class", "id", "role") and value and not LEFT_OUT_NAMES.isdisjoint(_NAME.findall(_CAMEL.sub(" ", value).lower())):
             return True
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -123,8 +128,14 @@ def _with_neighbours(page: _Page, best: int, letters: list[int], linked: list[in
     """``best`` and the elements beside it that are text of the article too.
 
     A neighbour counts by its own text: few links, and a paragraph or at least
-    one sentence.  A heading belongs to what follows it.
+    one sentence.  A heading belongs to what follows it, and an <article> is a
+    text of its own.
     """
+    own_texts = set()
+    for i, tag in enumerate(page.tag):
+        while tag in ARTICLES and i >= 0:
+            own_texts.add(i)
+            i = page.parent[i]
     said: dict[int, list[str]] = {}
     beside = [i for i in range(len(page.tag)) if page.parent[i] == page.parent[best] and page.tag[i] in BLOCKS and letters[i]]
     top = dict.fromkeys(beside)
@@ -137,7 +148,7 @@ def _with_neighbours(page: _Page, best: int, letters: list[int], linked: list[in
         if i != best and page.tag[i] in HEADINGS:
             good = follows
         else:
-            good = i == best or linked[i] <= letters[i] / 4 and (page.tag[i] == "p" or any(map(_SENTENCE.search, said.get(i, ()))))
+            good = i == best or i not in own_texts and linked[i] <= letters[i] / 4 and (page.tag[i] == "p" or any(map(_SENTENCE.search, said.get(i, ()))))
         if good:
             kept.add(i)
         follows = good
@@ -171,9 +182,13 @@ def main_text(html: str | None) -> str:
         points[i] *= 1 - linked[i] / max(1, letters[i])
     if not any(letters):
         return ""
-    articles = [i for i in range(n) if page.tag[i] in ARTICLES and letters[i]]
-    best = max(articles or range(n), key=lambda i: (points[i], -i))
-    if articles:
+    best = max(range(n), key=lambda i: (points[i], -i))
+    # A part of an <article> stands for the whole.
+    article = best
+    while article >= 0 and page.tag[article] not in ARTICLES:
+        article = page.parent[article]
+    if article >= 0:
+        best = article
         kept = {i for i in range(n) if page.parent[i] == page.parent[best] and (page.tag[i], page.look[i]) == (page.tag[best], page.look[best]) and points[i] > 0}
     else:
         while page.parent[best] >= 0 and letters[page.parent[best]] == letters[best]:
@@ -182,7 +197,7 @@ def main_text(html: str | None) -> str:
     inside = [False] * n
     for i in range(n):
         inside[i] = i in kept or page.parent[i] >= 0 and inside[page.parent[i]]
-    around = -1 if articles else page.parent[best]
+    around = -1 if article >= 0 else page.parent[best]
     loose = lambda at, text, links: at == around and links <= len(text) / 4 and _SENTENCE.search(text)
     return " ".join(text for at, text, links in page.blocks if inside[at] or loose(at, text, links))
 

@@ -148,6 +148,15 @@ def test_text_beside_the_main_container():
     assert text.startswith("Title A lead Paragraph 0,") and text.endswith("more of them. Closing text Last A short end. Loose words.")
 
 
+def test_teasers_and_comments_do_not_replace_the_text():
+    body = "".join(f"<p>Paragraph {i}, with some words, and more of them.</p>" for i in range(10))
+    text = " ".join(f"Paragraph {i}, with some words, and more of them." for i in range(10))
+    teasers = "<div>" + "<article class=teaser><a href=1>Read this</a> A teaser of some length.</article>" * 3 + "</div>"
+    comments = "<div>" + f'<article class="comment">{body}{body}</article>' * 2 + "</div>"
+    assert main_text.main_text(f"<body><div>{body}</div>{teasers}{comments}</body>") == text
+    assert main_text.main_text(f'<body><article class="post has-sidebar"><div>{body}</div></article>{teasers}</body>') == text
+
+
 def test_odd_pages(spark, odd):
     rows = main_text.extract_main_text(odd.withColumnRenamed("text", "html").withColumn("text", odd.score)).collect()
     assert sorted(r.text for r in rows) == sorted(" ".join((t or "").split()) for t in ODD)
