@@ -60,11 +60,14 @@ class CredentialModel:
 
     ``alpha`` is the chance of keeping two equal states apart.  A string is
     taken for a credential if it mixes letters and digits and scores no lower
-    than all but the least likely ``tail`` of the examples.
+    than all but the least likely ``tail`` of the examples.  One of under
+    ``short`` characters must also be as long as the shortest example: a few
+    characters alone fit many formats.
     """
 
-    def __init__(self, examples: list[str], alpha: float = 0.05, tail: float = 0.02):
+    def __init__(self, examples: list[str], alpha: float = 0.05, tail: float = 0.02, short: int = 16):
         examples = [e for e in examples if _MIXED.match(e)]
+        self.shortest = min([short, *map(len, examples)])
         start = _State()
         for e in examples:
             at = start
@@ -106,4 +109,4 @@ class CredentialModel:
         return total / len(text) if text else -math.inf
 
     def accepts(self, text: str) -> bool:
-        return bool(_MIXED.match(text)) and self.score(text) >= self.least
+        return len(text) >= self.shortest and bool(_MIXED.match(text)) and self.score(text) >= self.least

@@ -19,10 +19,10 @@ MASK = "[secret]"
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: The values of the patterns above, long enough to show a format.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+#: The values of the patterns above.
 _EXAMPLES = (
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]{16,128})(?![A-Za-z0-9+/_.=-])""",
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]{6,128})(?![A-Za-z0-9+/_.=-])""",
     r"(?<![A-Za-z0-9+/_.=-])(AKIA[A-Z0-9]{16,124})(?![A-Za-z0-9+/_.=-])",
     r"(?<![A-Za-z0-9+/_.=-])([0-9a-f]{24,128})(?![A-Za-z0-9+/_.=-])",
 )
@@ -32,7 +32,7 @@ def find_secrets(text: str | None, model: CredentialModel | None = None) -> list
     """(kind, start, end) in code points, by start and then by kind as in ``KINDS``.
 
     ``format`` spans are strings that the model takes for credentials and that
-    touch no other span.  A null text has none.
+    no other span holds whole.  A null text has none.
     """
     text = text or ""
     found = [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -41,7 +41,7 @@ def find_secrets(text: str | None, model: CredentialModel | None = None) -> list
     if model:
         known = list(found)
         for m in _CANDIDATE.finditer(text):
-            if model.accepts(m[0]) and all(m.end() <= a or b <= m.start() for _, a, b in known):
+            if model.accepts(m[0]) and not any(a <= m.start() and m.end() <= b for _, a, b in known):
                 found.append(("format", *m.span()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

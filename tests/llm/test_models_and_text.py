@@ -99,6 +99,19 @@ def test_formats_are_learned():
     assert not credential_model.CredentialModel([]).accepts("tk_a1b2c3d4")
 
 
+def test_short_credentials_and_whole_ones_around_a_hexadecimal_part():
+    # Made-up credentials: short ones, and long ones that are hexadecimal after their head.
+    rng = np.random.default_rng(5)
+    made = lambda head, letters, n: head + "".join(rng.choice(list(letters), n - 2)) + "a7"
+    short = credential_model.CredentialModel([made("k_", "ghjk2345", 10) for _ in range(400)])
+    long = credential_model.CredentialModel([made("tk_", "0123456789abcdef", 32) for _ in range(400)])
+    hidden = [made("k_", "ghjk2345", 10) for _ in range(100)]
+    assert np.mean([secret_scan.mask_secrets(f"see {x} now", short) == "see [secret] now" for x in hidden]) > 0.9
+    hidden = [made("tk_", "0123456789abcdef", 32) for _ in range(100)]
+    assert np.mean([secret_scan.mask_secrets(f"see {x} now", long) == "see [secret] now" for x in hidden]) > 0.9
+    assert secret_scan.mask_secrets("see tk_3f2a now", long) == "see tk_3f2a now"
+
+
 def test_token_ids_and_round_trip(spark, odd):
     folder = Path(os.environ["TOKENIZER_DIR"])
     import base64
