@@ -50,28 +50,23 @@ RULES = (
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one struct column ``_m`` of counts and ratios of its text.
 
-    Repeated three-word windows are found by sorting one number a window: its
-    hash in the high bits and its position in the low ones, as many as the
-    document needs.  Equal windows are neighbours then.  (For a text of 20,000
-    words 49 bits of hash remain, so a false match has a chance below one in a
-    million.)
+    Repeated three-word windows are found by sorting pairs of a window's 64-bit
+    hash and its position.  Equal windows are neighbours then, and a false match
+    has a chance below one in ten million for a text of a million words.
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    words, lines, n, bits = F.col("_words"), F.col("_lines"), F.size("_words"), F.col("_bits")
+    words, lines, n = F.col("_words"), F.col("_lines"), F.size("_words")
     blank = lambda x: F.length(F.translate(x, " \t\n\x0b\x0c\r", "")) == 0
-    window = lambda w, i: F.coalesce(F.call_function("shiftleft", F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), bits).bitwiseOR(i.cast("long")), F.lit(0))
-    window_hash = lambda x: F.call_function("shiftright", x, bits)
-    neighbour = lambda k: window_hash(F.get(F.col("_windows"), k))
-    hit = lambda x, k: (neighbour(k - 1) == window_hash(x)) | (neighbour(k + 1) == window_hash(x))
-    position = lambda x: F.coalesce(x - F.call_function("shiftleft", window_hash(x), bits), F.lit(0))
+    window = lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
+    neighbour = lambda k: F.get(F.col("_windows"), k)["hash"]
+    hit = lambda x, k: (neighbour(k - 1) == x["hash"]) | (neighbour(k + 1) == x["hash"])
     new_words = lambda s, k: F.least(F.lit(3), F.coalesce(F.get(F.col("_starts"), k + 1) - s, F.lit(3)))
     count_marks = lambda marks: (F.length(t) - F.length(F.translate(t, marks, ""))).cast("long")
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
     return (
         docs.withColumns({"_words": word_array(t), "_lines": F.filter(F.split(t, "\n"), lambda x: ~blank(x))})
-        .withColumn("_bits", F.length(F.bin(n)))
         .withColumn("_windows", F.sort_array(F.transform(F.slice(words, 1, F.greatest(n - 2, F.lit(0))), window)))
-        .withColumn("_starts", F.sort_array(F.transform(F.filter("_windows", hit), position)))
+        .withColumn("_starts", F.sort_array(F.transform(F.filter("_windows", hit), lambda x: x["at"])))
         .withColumns({
             "_n": n.cast("long"),
             "_chars": F.length(F.array_join(words, "")).cast("long"),

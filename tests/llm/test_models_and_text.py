@@ -36,6 +36,13 @@ def test_rule_counts(odd, spark):
     assert quality_rules.judge(odd.limit(0)).count() == 0
 
 
+def test_long_text_without_repeated_windows(spark):
+    # The hashes of the two windows around "b c" agree in their low 46 bits.
+    words = ["x5681", "b", "c", *[f"f{i}" for i in range(140_000)], "x859290", "b", "c"]
+    row = quality_rules.judge(spark.createDataFrame([(" ".join(words),)], "text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (140_006, 0)
+
+
 def prose(rng, syllables, n):
     """Made-up prose: words of one to three of the syllables."""
     return " ".join("".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(n)).capitalize() + "."
