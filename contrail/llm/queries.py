@@ -21,6 +21,7 @@ from contrail.llm.secret_scan import learn_formats, scan_secrets
 from contrail.llm.simhash import simhash_groups
 from contrail.llm.source_mix import mix_sources, words_taken
 from contrail.llm.vector_dedup import vector_groups
+from contrail.llm.whitening import fit_whitening, whiten
 from contrail.llm.words import held_out, learnable, word_count
 from contrail.sources.tables import read_table
 
@@ -103,3 +104,12 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all distinct ones, scaled to unit variance: a row a component."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found = whiten(rows, fit_whitening(rows, components=16)).select("vec_id", "whitening", F.explode("whitening.components").alias("c"))
+    return found.select(
+        "vec_id", F.col("c.component").cast("int").alias("component"), "whitening.n", "whitening.deviation", "c.whitened", "c.explained", "whitening.identity_error"
+    )
