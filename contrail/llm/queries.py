@@ -17,6 +17,7 @@ from contrail.llm.main_text import extract_main_text
 from contrail.llm.passages import repeated_passages
 from contrail.llm.quality_model import fit_quality_model, score_quality
 from contrail.llm.quality_rules import judge
+from contrail.llm.repeated_bytes import drop_repeated_bytes
 from contrail.llm.secret_scan import learn_formats, scan_secrets
 from contrail.llm.simhash import simhash_groups
 from contrail.llm.source_mix import mix_sources, words_taken
@@ -113,3 +114,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "vec_id", F.col("c.component").cast("int").alias("component"), "whitening.n", "whitening.deviation", "c.whitened", "c.explained", "whitening.identity_error"
     )
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier ones have."""
+    found = drop_repeated_bytes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
