@@ -37,12 +37,6 @@ def latest_per_key(flights: DataFrame, key: list[str] = LEG_KEY, order: str = "l
     return flights.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_deliveries(target: DataFrame | None, delivery: DataFrame, key: list[str] = LEG_KEY) -> DataFrame:
-    """Upsert ``delivery`` into ``target`` by natural key; the later ``loaded_at`` wins."""
-    combined = delivery if target is None else target.unionByName(delivery)
-    return latest_per_key(combined, key)
-
-
 def duplicate_key_report(flights: DataFrame, key: list[str] = LEG_KEY) -> DataFrame:
     """Per delivered file: rows, exact repeats, revisions of earlier deliveries, distinct keys.
 
@@ -180,7 +174,6 @@ def late_delivery_report(flights: DataFrame) -> DataFrame:
 __all__ = [
     "dedupe_flights",
     "latest_per_key",
-    "merge_deliveries",
     "duplicate_key_report",
     "normalize_tail_numbers",
     "tail_airline_conflicts",

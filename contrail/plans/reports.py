@@ -263,10 +263,6 @@ def dedupe_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_flights(_f(spark, tables_dir))
 
 
-def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.latest_per_key(_f(spark, tables_dir))
-
-
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_key_report(_f(spark, tables_dir))
 

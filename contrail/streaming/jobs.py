@@ -29,10 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.features import flight_features, late_flag
 from contrail.operators.legs import PAIR_COLUMNS, expand_copies, join_pair_sides, pair_sides
-from contrail.operators.quality import latest_per_key
 from contrail.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
 from contrail.session import file_system, path_exists
 from contrail.sources.flight_csv import quarantine_lines
+from contrail.sources.keyed_table import KeyedTable
 
 LINE_SCHEMA = T.StructType(
     [
@@ -224,82 +224,21 @@ def stream_leg_pairs(
 
 
 def stream_upsert_corrections(spark: SparkSession, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Merge each batch into a table keyed by the natural leg key; the later ``loaded_at`` wins.
-
-    The table is split by flight month (``part``, from FL_DATE; a key always
-    falls in one month) and every month is kept as versions:
-    ``version=<batch id>/part=<month>``.  A batch merges its rows only into
-    the months it touches, reading each month's newest version older than
-    itself, merging with :func:`contrail.operators.quality.latest_per_key`
-    and writing a new version of just those months.  A delivery mostly
-    touches its own month, so a batch rewrites one or two months, not the
-    history, and a replayed batch rewrites the same version.
+    """Merge each batch into a :class:`~contrail.sources.keyed_table.KeyedTable`; the later ``loaded_at`` wins.
+
+    The batch's number is the version it writes, so a replayed batch starts from
+    the same state and overwrites its own output.
     """
-    spark_ = spark
+    table = KeyedTable(spark, paths.output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("part", _month_part())
-        touched = [r[0] for r in rows.select("part").distinct().collect()]
-        current = read_versioned(spark_, paths.output, before=batch_id, parts=touched)
-        combined = rows if current is None else current.withColumn("part", _month_part()).unionByName(rows)
-        merged = latest_per_key(combined.drop("part")).withColumn("part", _month_part())
-        merged.write.mode("overwrite").partitionBy("part").parquet(f"{paths.output.rstrip('/')}/version={batch_id}")
+        table.merge(batch, version=batch_id)
 
     writer = flight_stream(spark, paths).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _month_part():
-    from contrail.functions.text import flight_date
-
-    return F.coalesce(F.date_format(flight_date("FL_DATE"), "yyyy-MM"), F.lit("unknown"))
-
-
-def _versions_by_part(spark: SparkSession, table: str) -> dict[str, list[int]]:
-    """For each month part, the complete versions that hold it."""
-    if not path_exists(spark, table):
-        return {}
-    jvm = spark.sparkContext._jvm
-    fs, hpath = file_system(spark, table)
-    found: dict[str, list[int]] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith("version=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        version = int(name.split("=", 1)[1])
-        for sub in fs.listStatus(status.getPath()):
-            sub_name = sub.getPath().getName()
-            if sub_name.startswith("part="):
-                found.setdefault(sub_name.split("=", 1)[1], []).append(version)
-    return found
-
-
-def read_versioned(
-    spark: SparkSession, table: str, before: int | None = None, parts: list[str] | None = None
-) -> DataFrame | None:
-    """The current rows of a month-versioned table: each month from its newest complete version.
-
-    ``before`` ignores versions written by that batch or later; ``parts``
-    limits the read to some months.
-    """
-    chosen = []
-    for part, versions in _versions_by_part(spark, table).items():
-        if parts is not None and part not in parts:
-            continue
-        usable = [v for v in versions if before is None or v < before]
-        if usable:
-            chosen.append(f"{table.rstrip('/')}/version={max(usable)}/part={part}")
-    if not chosen:
-        return None
-    return spark.read.schema(FLIGHT_TABLE_SCHEMA).parquet(*chosen).select(*FLIGHT_TABLE_COLUMNS)
-
-
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """The whole current table of :func:`stream_upsert_corrections`."""
-    return read_versioned(spark, table)
-
-
 def _complete_versions(spark: SparkSession, table: str) -> list[int]:
     if not path_exists(spark, table):
         return []

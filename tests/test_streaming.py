@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import legs, quality
 from contrail.operators.features import flight_features
 from contrail.schemas import FLIGHT_TABLE_COLUMNS
+from contrail.sources.keyed_table import KeyedTable
 from contrail.sources.tables import flights
 from contrail.streaming import jobs
 from contrail.streaming.jobs import StreamPaths, run_available
@@ -97,7 +98,7 @@ def test_stream_leg_pairs(spark, deliveries, tmp_path):
 def test_stream_upserts(spark, deliveries, tmp_path):
     fl, folders = deliveries
     paths = run_twice(spark, folders, tmp_path, jobs.stream_upsert_corrections)
-    got = jobs.latest_version(spark, paths.output).select(*FLIGHT_TABLE_COLUMNS)
+    got = KeyedTable(spark, paths.output).read().select(*FLIGHT_TABLE_COLUMNS)
     assert same(got, quality.latest_per_key(fl))
 
 
@@ -139,7 +140,7 @@ def test_paths_without_a_scheme_belong_to_the_default_file_system(spark, deliver
         for half in (numbered[:middle], numbered[middle:]):
             upserts = start("upserts", jobs.stream_upsert_corrections, half)
             paired = start("pairs", pairs, half)
-        assert same(jobs.latest_version(spark, upserts.output), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
+        assert same(KeyedTable(spark, upserts.output).read(), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
         assert same(spark.read.parquet(paired.output).select(*legs.PAIR_COLUMNS), legs.leg_pairs_rowwise(fl))
     finally:
         conf.set("fs.defaultFS", before)
@@ -181,4 +182,4 @@ def test_batch_that_fails_after_its_first_write_is_replayed(spark, deliveries, t
     if job is jobs.stream_dedupe_flights:
         assert same(jobs.read_distinct_flights(spark, paths.output), fl.distinct())
     else:
-        assert same(jobs.latest_version(spark, paths.output), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
+        assert same(KeyedTable(spark, paths.output).read(), quality.latest_per_key(fl).select(*FLIGHT_TABLE_COLUMNS))
