@@ -171,6 +171,29 @@ def late_delivery_report(flights: DataFrame) -> DataFrame:
     )
 
 
+def delivery_completeness(flights: DataFrame, key: list[str] = LEG_KEY) -> DataFrame:
+    """Per flight month: legs, those that only files of later months hold, and how long after the month's end they came.
+
+    Days are counted from midnight UTC on the first of the next month to the
+    first time that a late leg was loaded.
+    """
+    month = F.trunc(flight_date("FL_DATE"), "month")
+    legs = (
+        flights.groupBy(*key).agg(F.min(F.substring("src_file", 1, 7)).alias("file_month"), F.min("loaded_at").alias("loaded"))
+        .select(month.alias("month"), "file_month", "loaded").where("month is not null")
+    )
+    late = F.col("file_month") > F.date_format("month", "yyyy-MM")
+    month_end = F.unix_date(F.add_months("month", 1)) * F.lit(86_400_000_000)
+    days = F.when(late, (F.unix_micros("loaded") - month_end) / 86_400_000_000)
+    return legs.groupBy("month").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(late).alias("late_legs"),
+        (1 - F.count_if(late) / F.count(F.lit(1))).alias("complete_share"),
+        F.avg(days).alias("avg_days"),
+        F.max(days).alias("max_days"),
+    )
+
+
 __all__ = [
     "dedupe_flights",
     "latest_per_key",
@@ -181,4 +204,5 @@ __all__ = [
     "invalid_clock_report",
     "null_profile_by_file",
     "late_delivery_report",
+    "delivery_completeness",
 ]

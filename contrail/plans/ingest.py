@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.plans.loading import APRIL_FILES
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_TABLE_SCHEMA
 from contrail.sources.flight_csv import bad_lines, lines_to_rows, number_scanned_lines
 from contrail.streaming.jobs import LINE_SCHEMA, overwrite_batch, run_available
 
-# Files whose name starts with an April month carry a header line.
-APRIL_FILES = r"^\d{4}-04-"
-
 
 def ingest_flight_files(
     spark: SparkSession,

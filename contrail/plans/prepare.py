@@ -1,20 +1,14 @@
 """The batch preparation job: monthly flight CSV files in, leg pairs out as CSV.
 
-Steps, as one lazy plan per output:
-
-1. Read the files with Spark's CSV reader under the declared 22-field
-   schema: files that start with a header (April files) with
-   ``header=True``, the others without.  The empty trailing field is
-   dropped and only lines whose every field parses are kept.
-2. Combine the months by column position, repeats kept.
-3. Derive the scheduled clock hours and pair the legs (the self-join of
-   :func:`contrail.operators.legs.leg_pairs`).
-4. Write the pairs as CSV with a header into a new folder; an existing
-   output folder fails the job before anything is written.
-5. Report the lines that do not parse: a second pass reads the files as
-   numbered text (:func:`contrail.sources.flight_csv.number_lines`) and
-   writes every bad line with its file name, line number and text to a
-   quarantine folder.
+1. Parse the files under the declared 22-field schema, once: files that start
+   with a header (April files) lose line 1, the others hold only data.  The
+   result is stored (:mod:`contrail.plans.loading`) and serves both outputs.
+2. Pair the valid legs of all months, repeats kept (the self-join of
+   :func:`contrail.operators.legs.leg_pairs`), and write the pairs as CSV with a
+   header into a new folder; an existing output folder fails the job before
+   anything is written.
+3. Write every line that does not parse, with its file name, line number and
+   text, to a quarantine folder.
 
 A single output file suits local use only; the pairs are written in
 parallel by default (``files=None``), and ``files=1`` adds one final
@@ -26,12 +20,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.legs import PAIR_COLUMNS, leg_pairs
-from contrail.session import path_exists
-from contrail.sources.flight_csv import bad_lines, number_lines, read_flight_files
+from contrail.plans.loading import load_flight_files
+from contrail.session import new_work_path, path_exists
 from contrail.sources.sinks import read_csv, write_csv
 
 PAIR_SCHEMA = T.StructType(
@@ -53,21 +46,6 @@ class PreparedFlights:
     quarantine_path: str | None
 
 
-def monthly_lines(spark: SparkSession, header_paths: list[str], headerless_paths: list[str]) -> DataFrame:
-    """Numbered lines of both kinds of files, with ``has_header`` marking files whose line 1 is a header."""
-    parts = []
-    if header_paths:
-        parts.append(number_lines(spark, header_paths).withColumn("has_header", F.lit(True)))
-    if headerless_paths:
-        parts.append(number_lines(spark, headerless_paths).withColumn("has_header", F.lit(False)))
-    if not parts:
-        raise ValueError("no flight files given")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
-
-
 def prepare_flights(
     spark: SparkSession,
     header_paths: list[str],
@@ -80,11 +58,10 @@ def prepare_flights(
     for p in (pairs_path, quarantine_path):
         if p and path_exists(spark, p):
             raise FileExistsError(f"output folder already exists: {p}")
-    rows = read_flight_files(spark, header_paths, headerless_paths)
-    write_csv(leg_pairs(rows).select(*PAIR_COLUMNS), pairs_path, files=files)
+    loaded = load_flight_files(spark, header_paths, headerless_paths, new_work_path(spark, "prepared-lines"))
+    write_csv(leg_pairs(loaded.flights()).select(*PAIR_COLUMNS), pairs_path, files=files)
     if quarantine_path:
-        lines = monthly_lines(spark, header_paths, headerless_paths)
-        write_csv(bad_lines(lines, header_files=F.col("has_header")), quarantine_path)
+        write_csv(loaded.bad_lines(), quarantine_path)
     return PreparedFlights(pairs_path, quarantine_path)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import features, graph, legs, lookups, models, quality, rates, routes, sketches, summaries
+from contrail.operators import (
+    airport_flow, cleaning, features, graph, legs, lookups, models, punctuality, quality, rates, routes, sketches, summaries,
+)
 from contrail.sources.tables import flights, lookup
 
 
@@ -291,6 +293,29 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_delivery_report(_f(spark, tables_dir))
 
 
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_completeness(_f(spark, tables_dir))
+
+
+# Between legs, and lateness against earlier days -------------------------------------------
+
+
+def taxi_out_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airport_flow.taxi_out_by_queue(_f(spark, tables_dir))
+
+
+def one_stop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airport_flow.one_stop_connections(_f(spark, tables_dir))
+
+
+def connection_risk_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return airport_flow.connection_risk_by_hub(_f(spark, tables_dir))
+
+
+def leg_recent_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.leg_recent_punctuality(_f(spark, tables_dir))
+
+
 # Approximate and sampled -----------------------------------------------------------------
 
 

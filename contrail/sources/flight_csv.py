@@ -24,6 +24,8 @@ exactly 22 fields, the last empty, and the first 21 parse to their types.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,16 +156,29 @@ def number_scanned_lines(scan: DataFrame) -> DataFrame:
     return numbered.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files the same way in every scan inside the block, even if executors join or leave.
+
+    File splits otherwise follow the current number of cores.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    open_ = spark.conf.get(setting, None) is None
+    if open_:
+        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if open_:
+            spark.conf.unset(setting)
+
+
 def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(file_name, line_no, line) for every line of the files, empty lines included.
 
-    ``line`` comes without its line end, LF or CRLF.  File splits otherwise
-    follow the current number of cores; a session that leaves them open gets
-    today's number fixed, so that executors may join or leave between the
-    counting and the numbering pass.
+    ``line`` comes without its line end, LF or CRLF.  Where executors may join or
+    leave, call this and use the result inside :func:`fixed_splits`.
     """
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
     return number_scanned_lines(scan_lines(spark, paths))
 
 
@@ -235,6 +250,11 @@ def _all_match(value: Column, ok: Column) -> Column:
     return F.bool_and(F.when(present, ok))
 
 
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first line of one file; nothing else of it is read."""
+    return spark.read.text(path).first()[0]
+
+
 def infer_line_schema(lines: DataFrame, header_line: str) -> DataFrame:
     """Column types of CSV data lines, inferred in one distributed aggregation.
 

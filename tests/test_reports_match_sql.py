@@ -3,7 +3,7 @@
 import pytest
 
 import frames
-from contrail.plans import deliveries, lines, reports, saved, sql_views
+from contrail.plans import clean_table, deliveries, lines, loading, reports, saved, sql_views
 
 RUNNERS = {
     "flight_features_labeled": saved.labeled_features_table,
@@ -12,6 +12,8 @@ RUNNERS = {
     "csv_sink_single_file": saved.single_file_pairs,
     "sql_over_views": sql_views.sql_over_views,
     "validate_flight_lines": lines.validate_flight_lines,
+    "clean_flights": clean_table.build_clean_flights,
+    "file_load_report": loading.file_load_report,
     "merge_monthly_deliveries": deliveries.merge_monthly_deliveries,
     "upsert_flight_corrections": deliveries.upsert_flight_corrections,
     "group_then_sum": reports.sum_by_key,
@@ -43,6 +45,13 @@ ODD = [
     "duplicate_key_report",
     "upsert_flight_corrections",
     "merge_monthly_deliveries",
+    "clean_flights",
+    "delivery_completeness",
+    "file_load_report",
+    "taxi_out_by_queue",
+    "one_stop_connections",
+    "connection_risk_by_hub",
+    "leg_recent_punctuality",
     "dedupe_flights",
     "calendar_code_check",
     "null_profile_by_file",
