@@ -1,4 +1,4 @@
-"""The clean flight table, stored by month of flight, with a quarantine for rows that cannot be dated."""
+"""Flight tables stored for later analysis: the clean one, and the one with every version of a leg."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import clean_flights, undated
+from contrail.operators.history import leg_history
 from contrail.session import new_work_path
 from contrail.sources.tables import flights
 
@@ -25,3 +26,10 @@ def build_clean_flights(spark: SparkSession, tables_dir: str, table: str | None
     table, quarantine = table or new_work_path(spark, "clean-flights"), quarantine or new_work_path(spark, "undated-flights")
     write_clean_table(flights(spark, tables_dir), table, quarantine)
     return spark.read.parquet(table).drop("flight_month")
+
+
+def build_leg_history(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Store every version of every leg and return them; ``operators.history.as_of`` reads the state at any time."""
+    table = table or new_work_path(spark, "leg-history")
+    leg_history(flights(spark, tables_dir)).write.parquet(table)
+    return spark.read.parquet(table)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.session import new_work_path
+from contrail.operators.cleaning import clean_flights
+from contrail.operators.features import late_flag
+from contrail.session import new_work_path, path_exists
 from contrail.sources.keyed_table import KeyedTable
 from contrail.sources.tables import flights
 
@@ -43,3 +45,42 @@ def upsert_flight_corrections(spark: SparkSession, tables_dir: str, path: str |
     table = KeyedTable(spark, path or new_work_path(spark, "upserted-flights"))
     table.merge(flights(spark, tables_dir))
     return table.read()
+
+
+PUBLISHED = "month date, AIRLINE_ID int, legs long, known long, late_rate double, previous_rate double, delivery string"
+
+
+def publish_late_rates(spark: SparkSession, delivery: DataFrame, name: str, before: str | None, table: KeyedTable, published: str) -> None:
+    """Merge ``delivery`` into ``table`` and publish each airline's late rate of every month known by then.
+
+    The figures go to ``delivery=<name>`` in the folder ``published``; those of
+    the delivery ``before`` become the previous ones.  Only months that the
+    delivery touches are counted again.  A delivery already published is left
+    as it is.
+    """
+    target = f"{published.rstrip('/')}/delivery={name}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return
+    touched = table.months(table.merge(delivery))
+    known = F.count("late")
+    new = late_flag(clean_flights(table.read(touched))).groupBy(F.trunc("FL_DATE", "month").alias("month"), "AIRLINE_ID").agg(
+        F.count(F.lit(1)).alias("legs"), known.alias("known"), F.when(known > 0, F.sum("late") / known).alias("late_rate")
+    )
+    if before is None:
+        figures = new.withColumn("previous_rate", F.lit(None).cast("double"))
+    else:
+        last = spark.read.schema(PUBLISHED).parquet(published).where(F.col("delivery") == before)
+        previous = last.select("month", "AIRLINE_ID", F.col("late_rate").alias("previous_rate"))
+        kept = last.where(~F.date_format("month", "yyyy-MM").isin(touched)).withColumn("previous_rate", F.col("late_rate"))
+        figures = new.join(previous, ["month", "AIRLINE_ID"], "left").unionByName(kept.drop("delivery"))
+    figures.write.mode("overwrite").parquet(target)
+
+
+def published_late_rates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the late rates after each delivery and return everything published."""
+    path = path or new_work_path(spark, "late-rates")
+    rows, table, before = flights(spark, tables_dir), KeyedTable(spark, f"{path}/flights"), None
+    for name, _ in deliveries(rows):
+        publish_late_rates(spark, of_delivery(rows, name), name, before, table, f"{path}/published")
+        before = name
+    return spark.read.schema(PUBLISHED).parquet(f"{path}/published").select("delivery", "month", "AIRLINE_ID", "legs", "known", "late_rate", "previous_rate")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_FILE_SCHEMA
 from contrail.session import new_work_path
-from contrail.sources.flight_csv import fixed_splits, number_lines, parse_lines
+from contrail.sources.flight_csv import fixed_splits, number_lines, parse_lines, recover_clock
 from contrail.sources.tables import flight_lines
 
 # Files whose name starts with an April month carry a header line.
@@ -113,3 +113,14 @@ def file_load_report(spark: SparkSession, tables_dir: str, path: str | None = No
     """Load the lines of all monthly files and account for every one."""
     lines = flight_lines(spark, tables_dir)
     return load_lines(lines, path or new_work_path(spark, "loaded-lines"), F.col("file_name").rlike(APRIL_FILES)).report()
+
+
+def recover_bad_lines(spark: SparkSession, tables_dir: str, still_bad: str | None = None) -> DataFrame:
+    """Flight rows restored from rejected lines; lines that stay bad go to the new folder ``still_bad``, unchanged."""
+    lines = flight_lines(spark, tables_dir)
+    loaded = load_lines(lines, new_work_path(spark, "loaded-lines"), F.col("file_name").rlike(APRIL_FILES))
+    path = new_work_path(spark, "tried-lines")
+    recover_clock(loaded.bad_lines()).write.parquet(path)
+    tried = spark.read.parquet(path)
+    tried.where("repaired is null").select("file_name", "line_no", "line").write.parquet(still_bad or new_work_path(spark, "still-bad-lines"))
+    return tried.where("repaired is not null").drop("line")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import (
-    airport_flow, cleaning, features, graph, legs, lookups, models, punctuality, quality, rates, routes, sketches, summaries,
+    airport_flow, cleaning, features, graph, legs, lookups, models, punctuality, quality, rates, routes, sketches, summaries, timetable,
 )
 from contrail.sources.tables import flights, lookup
 
@@ -316,6 +316,18 @@ def leg_recent_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality.leg_recent_punctuality(_f(spark, tables_dir))
 
 
+def airline_late_rate_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.airline_late_rate_matched(cleaning.clean_flights(_f(spark, tables_dir)))
+
+
+def late_arrivals_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return punctuality.late_arrivals_forecast(cleaning.clean_flights(_f(spark, tables_dir)))
+
+
+def flight_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timetable.flight_timetable(cleaning.clean_flights(_f(spark, tables_dir)))
+
+
 # Approximate and sampled -----------------------------------------------------------------
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from contrail.functions.clock import clock_minutes
 from contrail.operators.lookups import broadcast_if_small
 from contrail.schemas import (
     CORRUPT_FIELD,
@@ -240,6 +241,51 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("status").isin("bad", "empty")).select("file_name", "line_no", "line")
 
 
+# ---------------------------------------------------------------------------
+# Repair
+
+# Leaving the gate plus taxiing out is take-off; landing plus taxiing in is arrival.
+CLOCK_SUMS = [("DEP_TIME", "TAXI_OUT", "WHEELS_OFF"), ("WHEELS_ON", "TAXI_IN", "ARR_TIME")]
+
+
+def _split_fields(text: Column, width: int) -> Column:
+    """The fields of a CSV line as strings ``c0``, ``c1``...; the corrupt-record field is set unless there are ``width``."""
+    schema = ", ".join([f"c{i} string" for i in range(width)] + [f"{CORRUPT_FIELD} string"])
+    return F.from_csv(text, schema, CSV_OPTIONS)
+
+
+def recover_clock(bad: DataFrame) -> DataFrame:
+    """Add to rejected lines (``file_name``, ``line_no``, ``line``) the flight row that each stands for, where it can be told.
+
+    That is so if a single field is unreadable, and it is a clock time or taxi
+    time that follows from two others of the line: ``repaired`` names it.
+    Elsewhere ``repaired`` and the flight columns are NULL.  Clock times are
+    restored as 1 to 2400.
+    """
+    types = {f.name: f.dataType.simpleString() for f in FLIGHT_FILE_SCHEMA.fields if f.name in FLIGHT_COLUMNS}
+    split = bad.withColumn("f", _split_fields(_strip_cr(F.col("line")), len(FLIGHT_COLUMNS) + 1))
+    text = {c: F.when(F.col(f"f.c{i}") != "", F.col(f"f.c{i}")) for i, c in enumerate(FLIGHT_COLUMNS)}
+    read = split.select("*", *[text[c].try_cast(kind).alias(c) for c, kind in types.items()])
+    unreadable = F.filter(F.array(*[F.when(text[c].isNotNull() & F.col(c).isNull(), c) for c in FLIGHT_COLUMNS]), lambda c: c.isNotNull())
+    whole = F.col(f"f.{CORRUPT_FIELD}").isNull() & F.coalesce(F.col(f"f.c{len(FLIGHT_COLUMNS)}") == "", F.lit(True)) & (F.size(unreadable) == 1)
+    read = read.select("file_name", "line_no", "line", *FLIGHT_COLUMNS, F.when(whole, unreadable[0]).alias("broken"))
+
+    clocks = [c for start, _, end in CLOCK_SUMS for c in (start, end)]
+    rolling = [c for _, c, _ in CLOCK_SUMS]
+    usable = {c: F.when(F.col(c).between(0, 2400) & (F.col(c) % 100 < 60), clock_minutes(c)).alias(f"{c}_min") for c in clocks}
+    usable |= {c: F.when((F.col(c) >= 0) & (F.col(c) == F.floor(c)), F.col(c)).alias(f"{c}_min") for c in rolling}
+    sums = {}
+    for start, taxi, end in CLOCK_SUMS:
+        sums |= {start: F.expr(f"{end}_min - {taxi}_min"), taxi: F.expr(f"{end}_min - {start}_min"), end: F.expr(f"{start}_min + {taxi}_min")}
+    # The one value to restore, in minutes of the day; NULL if it does not follow.
+    missing = F.coalesce(*[F.when(F.col("broken") == c, total) for c, total in sums.items()])
+    found = read.select("*", *usable.values()).withColumn("minute", F.pmod(missing, F.lit(1440)).cast("int"))
+    found = found.withColumn("clock", F.when(F.col("minute") == 0, 2400).otherwise(F.floor(F.col("minute") / 60) * 100 + F.col("minute") % 60).cast("int"))
+    value = {c: F.when(F.col("broken") == c, F.col("minute" if c in rolling else "clock")).otherwise(F.col(c)) for c in sums}
+    row = F.when(F.col("minute").isNotNull(), F.struct(F.col("broken").alias("repaired"), *[value.get(c, F.col(c)).cast(types[c]).alias(c) for c in FLIGHT_COLUMNS]))
+    return found.select("file_name", "line_no", row.alias("row"), "line").select("file_name", "line_no", "row.*", "line")
+
+
 # ---------------------------------------------------------------------------
 # Schema inference
 

@@ -76,9 +76,13 @@ class KeyedTable:
         counted = self._open([f"{self.path}/version={version}"]).where("change is not null").groupBy("change").count().collect()
         return {INSERTED: 0, REPLACED: 0, UNCHANGED: 0} | {r["change"]: r["count"] for r in counted}
 
-    def read(self) -> DataFrame:
-        """The current rows: each month from its newest complete version; empty before the first merge."""
-        current = self._read({part: max(versions) for part, versions in self._versions().items()})
+    def months(self, version: int) -> list[str]:
+        """The months that the merge that wrote ``version`` touched."""
+        return sorted(part for part, versions in self._versions().items() if version in versions)
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The current rows, of all months or some: each from its newest complete version; empty before the first merge."""
+        current = self._read({part: max(versions) for part, versions in self._versions().items() if months is None or part in months})
         return self.spark.createDataFrame([], FLIGHT_TABLE_SCHEMA) if current is None else current
 
     def _read(self, chosen: dict[str, int | None]) -> DataFrame | None:

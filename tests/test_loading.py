@@ -5,7 +5,7 @@ import pytest
 import frames
 from contrail.plans import clean_table, loading, prepare
 from contrail.schemas import FLIGHT_COLUMNS, FLIGHT_HEADER_LINE
-from contrail.sources.flight_csv import number_lines, read_flight_files
+from contrail.sources.flight_csv import number_lines, read_flight_files, recover_clock
 from contrail.sources.tables import flight_lines, flights
 from pyspark.sql import functions as F
 from test_lines_and_csv import BAD_TIME, CANCELLED, CUT_SHORT, GOOD, JUNK, write_file
@@ -63,3 +63,19 @@ def test_clean_table_by_month_and_undated_rows(spark, tmp_path, sf0001):
     months = {p.name for p in (tmp_path / "clean").glob("flight_month=*")}
     assert months == {"flight_month=2015-04", "flight_month=2015-05", "flight_month=2015-06"}
     frames.assert_same_rows(spark.read.parquet(str(tmp_path / "undated")), frames.spark_rows(odd))
+
+
+def test_unreadable_times_follow_from_the_others(spark):
+    night = GOOD.replace('"1034",14.00,"1048"', '"2350",10.00,"2400"')
+    cases = [
+        (GOOD.replace('"1034"', '"abc"'), "DEP_TIME", 1034), (GOOD.replace("14.00", "x"), "TAXI_OUT", 14.0), (GOOD.replace('"1048"', '"?"'), "WHEELS_OFF", 1048),
+        (GOOD.replace('"1420"', "abc") + "\r", "WHEELS_ON", 1420), (GOOD.replace(",5.00,", ",five,"), "TAXI_IN", 5.0), (GOOD.replace('"1425"', '"abc"'), "ARR_TIME", 1425),
+        (night.replace('"2400"', '"abc"'), "WHEELS_OFF", 2400), (night.replace("10.00", "abc"), "TAXI_OUT", 10.0), (night.replace('"2350"', '"abc"'), "DEP_TIME", 2350),
+        # The lines below are made up for the test and cannot be restored.
+        (GOOD.replace('"1034",14.00', '"abc",xyz'), None, None), (GOOD.replace('"1034",14.00', '"abc",'), None, None), (GOOD.replace('"1034",14.00', '"abc",1.5'), None, None),
+        (GOOD.replace('"1034",14.00,"1048"', '"abc",14.00,"1099"'), None, None), (GOOD.replace('"0905"', '"abc"'), None, None), (CUT_SHORT, None, None), (JUNK, None, None), ("", None, None),
+    ]
+    df = spark.createDataFrame([("f.csv", i, line) for i, (line, _, _) in enumerate(cases)], "file_name string, line_no long, line string")
+    found = recover_clock(df).orderBy("line_no").collect()
+    assert [(r.repaired, r[r.repaired] if r.repaired else None) for r in found] == [(name, value) for _, name, value in cases]
+    assert found[0].CRS_DEP_TIME == 905 and found[0].line == cases[0][0] and found[-1].CRS_DEP_TIME is None

@@ -14,6 +14,9 @@ RUNNERS = {
     "validate_flight_lines": lines.validate_flight_lines,
     "clean_flights": clean_table.build_clean_flights,
     "file_load_report": loading.file_load_report,
+    "recover_bad_lines": loading.recover_bad_lines,
+    "leg_history": clean_table.build_leg_history,
+    "published_late_rates": deliveries.published_late_rates,
     "merge_monthly_deliveries": deliveries.merge_monthly_deliveries,
     "upsert_flight_corrections": deliveries.upsert_flight_corrections,
     "group_then_sum": reports.sum_by_key,
@@ -48,6 +51,11 @@ ODD = [
     "clean_flights",
     "delivery_completeness",
     "file_load_report",
+    "leg_history",
+    "published_late_rates",
+    "recover_bad_lines",
+    "flight_timetable",
+    "airline_late_rate_matched",
     "taxi_out_by_queue",
     "one_stop_connections",
     "connection_risk_by_hub",
