@@ -17,6 +17,8 @@ similarity, unless they repeat themselves: one changed word costs five shingles.
 So finding every equal run of 25 words finds them all, wherever their lines
 break.  Few runs are looked at: each holds a seed, a shorter run chosen by its
 words alone, and only runs around seeds that several documents have can repeat.
+Inside a repeated passage neighbouring runs have the same seed and the same
+neighbours in every copy; such a stretch is one place, not one for each run.
 """
 
 from __future__ import annotations
@@ -113,8 +115,11 @@ def seeds(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE) -> d
 
     Arrays, one value a seed: ``text`` (its index), ``word`` (in that text) and
     ``key`` (hash of its words).  It is the one with the least first shingle.
+    The runs that hold a seed and no lesser one form a stretch: ``n_words``,
+    its place as ``paragraph`` and ``first_word``, and ``stretch`` (hash of its
+    words and the seed's place; 0 if there is no such run).
     """
-    mixed, owner, _ = word_shingles(texts, shingle)
+    mixed, owner, line = word_shingles(texts, shingle)
     length = seed_words(words, shingle)
     n, starts = len(mixed), words - length + 1
     fits = run_fits(owner, length)
@@ -124,7 +129,24 @@ def seeds(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE) -> d
     least = np.lib.stride_tricks.sliding_window_view(order, starts).argmin(axis=1) + np.arange(n + starts - 1) - starts + 1
     at = np.unique(least[(least >= 0) & (least < n)])
     at = at[fits[at]]
-    return {"text": owner[at], "word": at - np.searchsorted(owner, owner[at]), "key": run_keys(mixed, at, length, shingle)}
+    # least[i + starts - 1] is the seed of the run that starts at word i.
+    runs = np.flatnonzero(run_fits(owner, words))
+    seed = np.searchsorted(at, least[runs + starts - 1])
+    low, n_runs = np.zeros(len(at), np.int64), np.bincount(seed, minlength=len(at))
+    low[seed[::-1]] = runs[::-1]
+    n_words = np.where(n_runs > 0, n_runs + words - 1, 0)
+    text_start, line_start = np.searchsorted(owner, owner[at]), _line_starts(line, owner)[low]
+    stretch = np.where(n_runs > 0, run_keys(mixed, low, np.maximum(n_words, shingle), shingle) ^ (at - low), 0)
+    return {
+        "text": owner[at], "word": at - text_start, "key": run_keys(mixed, at, length, shingle), "stretch": stretch,
+        "paragraph": line[low], "first_word": low - line_start, "n_words": n_words,
+    }
+
+
+def _line_starts(line: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each word, the first word of its line."""
+    new_line = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+    return np.repeat(new_line, np.diff(new_line, append=len(line)))
 
 
 def excerpts(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE, near: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
@@ -143,9 +165,7 @@ def excerpts(texts: list[str], words: int = MIN_WORDS, shingle: int = SHINGLE, n
         np.add.at(change, last + 1, -1)
         wanted &= np.cumsum(change)[:-1] > 0
     at = np.flatnonzero(wanted)
-    new_line = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    line_start = new_line[np.searchsorted(new_line, at, side="right") - 1]
-    return {"text": owner[at], "paragraph": line[at], "first_word": at - line_start, "key": run_keys(mixed, at, words, shingle)}
+    return {"text": owner[at], "paragraph": line[at], "first_word": at - _line_starts(line, owner)[at], "key": run_keys(mixed, at, words, shingle)}
 
 
 def band_keys(shingles: list[np.ndarray], bands: int, rows: int = 3) -> np.ndarray:
@@ -199,7 +219,8 @@ def excerpt_places(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
             for i in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(i, SLICE_ROWS)
                 found = seeds([t or "" for t in part.column("text").to_pylist()], min_words, shingle)
-                yield rows(part, ["doc_id", "version"], found, {"word": pa.int32(), "key": pa.int64()})
+                kinds = {"word": pa.int32(), "key": pa.int64(), "stretch": pa.int64(), "paragraph": pa.int32(), "first_word": pa.int32(), "n_words": pa.int32()}
+                yield rows(part, ["doc_id", "version"], found, kinds)
 
     def find_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,11 +234,15 @@ def excerpt_places(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Rows of one id may have different texts.
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    places = cut(docs.mapInArrow(find_seeds, f"doc_id {kind}, version long, word int, key long"))
-    shared = cut(places.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("key"))
-    near = places.join(shared, "key").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
+    places = cut(docs.mapInArrow(find_seeds, f"doc_id {kind}, version long, word int, key long, stretch long, paragraph int, first_word int, n_words int"))
+    ends = [f("doc_id").alias(name) for f, name in ((F.min, "first"), (F.max, "last"))]
+    shared = cut(places.groupBy("key").agg(*ends, (F.min("stretch") == F.max("stretch")).alias("alike")).where("first != last").select("key", "alike"))
+    repeated = cut(places.join(shared, "key"))
+    stretches = repeated.where("alike and stretch != 0").select("doc_id", "paragraph", "first_word", F.col("n_words").cast("long").alias("n_words"), F.col("stretch").alias("passage_id"))
+    # Where copies differ around a seed, the runs are looked at one by one.
+    near = repeated.where("not alike").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
     found = docs.join(near, ["doc_id", "version"]).select("doc_id", "text", "near").mapInArrow(find_excerpts, f"doc_id {kind}, paragraph int, first_word int, key long")
-    return found.select("doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id"))
+    return stretches.union(found.select("doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id")))
 
 
 def repeated_passages(
@@ -228,8 +253,9 @@ def repeated_passages(
     Columns: ``doc_id``, ``paragraph`` (line number from 0), ``first_word`` (in
     that line, from 0), ``n_words``, ``passage_id`` (one number for all places
     of a passage), ``first_doc_id`` and ``removed`` (false for the first place
-    by id and line).  Whole lines and every run of ``min_words`` equal words are
-    reported alike, so places overlap; a run may go over the end of its line.
+    by id and line).  Whole lines and equal stretches of ``min_words`` words or
+    more are reported alike, so places overlap; a stretch may go over the end of
+    its line.
 
     Null and empty texts and documents without an id have no passages.  A
     paragraph repeated only inside one document is not reported; repeated rows
