@@ -3,7 +3,8 @@
 Each block of text gives points for its length and commas, less its share of
 link text, to the elements around it: all to the parent, less to those further
 up.  The container with most points is the article; neighbours with text of
-their own are parts of it.  Menus, footers, adverts and the like are left out first.
+their own are parts of it.  Menus, footers, adverts and the like are left out first,
+unless what looks like one holds the page's text.
 """
 
 from __future__ import annotations
@@ -72,6 +73,8 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.look, self.out = [-1], ["html"], [""], [False]
+        #: Blocks that only their name, or being a form, marks as no part of the article.
+        self.doubtful: set[int] = set()
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -79,6 +82,29 @@ class _Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._settle_doubts()
+
+    def _settle_doubts(self) -> None:
+        """Leave doubtful elements out, but for those with nearly all the text that is left, largest first."""
+        within: list[list[int]] = []
+        for i in range(len(self.tag)):
+            above = within[self.parent[i]] if i else []
+            within.append([*above, i] if i in self.doubtful else above)
+        while self.doubtful:
+            kept, held, linked, said = 0, dict.fromkeys(self.doubtful, 0), dict.fromkeys(self.doubtful, 0), dict.fromkeys(self.doubtful, 0)
+            for at, text, links in self.blocks:
+                doubts = [i for i in within[at] if i in self.doubtful]
+                kept += 0 if doubts else len(text)
+                for i in doubts[:1]:
+                    held[i] += len(text)
+                    linked[i] += links
+                    said[i] += bool(_SENTENCE.search(text))
+            # A wrapper may have the article in another wrapper; notices and menus say little or are links.
+            largest = max(held, key=lambda i: (held[i], -i))
+            if held[largest] <= 4 * kept or linked[largest] > held[largest] / 2 or said[largest] < 3:
+                break
+            self.doubtful.discard(largest)
+        self.blocks = [b for b in self.blocks if self.doubtful.isdisjoint(within[b[0]])]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -101,7 +127,11 @@ class _Page(HTMLParser):
         self.parent.append(at)
         self.tag.append(tag)
         self.look.append(dict(attrs).get("class") or "")
-        self.out.append(self.out[at] or _is_left_out(tag, attrs))
+        left_out = _is_left_out(tag, attrs)
+        if left_out and (tag == "form" or tag in BLOCKS - LEFT_OUT) and not any(name == "hidden" or name == "aria-hidden" for name, _ in attrs):
+            self.doubtful.add(len(self.tag) - 1)
+            left_out = False
+        self.out.append(self.out[at] or left_out)
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
 
@@ -190,6 +220,11 @@ def main_text(html: str | None) -> str:
     if article >= 0:
         best = article
         kept = {i for i in range(n) if page.parent[i] == page.parent[best] and (page.tag[i], page.look[i]) == (page.tag[best], page.look[best]) and points[i] > 0}
+        # A headline and lead may stand right before the article.
+        for i in reversed([i for i in range(best) if page.parent[i] == page.parent[best] and page.tag[i] in BLOCKS and letters[i]]):
+            if page.tag[i] not in HEADINGS | {"p"} or linked[i] > letters[i] / 4:
+                break
+            kept.add(i)
     else:
         while page.parent[best] >= 0 and letters[page.parent[best]] == letters[best]:
             best = page.parent[best]

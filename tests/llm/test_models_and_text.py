@@ -180,3 +180,31 @@ def test_teasers_and_comments_do_not_replace_the_text():
 def test_odd_pages(spark, odd):
     rows = main_text.extract_main_text(odd.withColumnRenamed("text", "html").withColumn("text", odd.score)).collect()
     assert sorted(r.text for r in rows) == sorted(" ".join((t or "").split()) for t in ODD)
+
+
+# Page layouts made up for the test.
+STORY = "".join(f"<p>Paragraph {i} of the story, with commas, and enough words to count as text.</p>" for i in range(5))
+MENU = '<div class="menu"><a href="/">Home</a> <a href="/b">News</a></div>'
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content with-sidebar">', "</div>"), ('<div class="no-ads">', "</div>"), ('<div class="navbar-fixed-top">', "</div>"),
+    ('<div class="search-results"><div id="page-with-menu">', "</div></div>"), ("<form action='/'>", "</form>"),
+])
+@pytest.mark.parametrize("article", ["<article>%s</article>", "%s", "<div>%s</div>"])
+def test_wrappers_do_not_hide_the_article(before, after, article):
+    comments = '<div class="comments"><p>First! I like it. Really. Very much.</p></div>'
+    page = f"<html><body>{before}{MENU}{article % STORY}{comments}{after}<footer>Imprint</footer></body></html>"
+    assert main_text.main_text(page) == main_text.main_text(f"<body>{STORY}</body>") != ""
+
+
+def test_menus_and_notices_alone_are_no_article():
+    notice = '<div class="cookie-notice"><p>We use cookies. Accept them.</p></div>'
+    assert main_text.main_text(f"<body>{MENU}{notice}</body>") == ""
+    long = "".join(f"<p>Reader {i} says that this is so. Or is it?</p>" for i in range(40))
+    assert "Reader" not in main_text.main_text(f'<body><article>{STORY}{STORY}{STORY}</article><div class="comments">{long}</div></body>')
+
+
+def test_headline_and_lead_before_the_article():
+    page = f"<body><div>{MENU}<h1>Headline</h1><p>The lead tells it all.</p><article>{STORY}</article><p>More news.</p></div></body>"
+    assert main_text.main_text(page).startswith("Headline The lead tells it all. Paragraph 0") and "More news" not in main_text.main_text(page)
