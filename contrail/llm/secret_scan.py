@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+_PART = re.compile(r"[^=/]{6,}")
 #: The values of the patterns above.
 _EXAMPLES = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]{6,128})(?![A-Za-z0-9+/_.=-])""",
@@ -39,13 +41,25 @@ def find_secrets(text: str | None, model: CredentialModel | None = None) -> list
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if model:
-        known = list(found)
-        for m in _CANDIDATE.finditer(text):
-            if model.accepts(m[0]) and not any(a <= m.start() and m.end() <= b for _, a, b in known):
-                found.append(("format", *m.span()))
+        known, i, reach = sorted(s[1:] for s in found), 0, 0
+        for start, end in _learned(text, model):
+            # The farthest end of the spans that start no later: it lies behind this one if a span holds it whole.
+            while i < len(known) and known[i][0] <= start:
+                reach, i = max(reach, known[i][1]), i + 1
+            if reach < end:
+                found.append(("format", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _learned(text: str, model: CredentialModel) -> Iterator[tuple[int, int]]:
+    """Strings that the model takes for credentials; a longer one also by its parts, as in ``?key=...`` and ``host/...``."""
+    for m in _CANDIDATE.finditer(text):
+        if model.accepts(m[0]):
+            yield m.span()
+        elif "=" in m[0] or "/" in m[0]:
+            yield from ((m.start() + p.start(), m.start() + p.end()) for p in _PART.finditer(m[0]) if model.accepts(p[0]))
+
+
 def mask_secrets(text: str | None, model: CredentialModel | None = None) -> str | None:
     """The text with each secret replaced by a mark; overlapping spans are one."""
     parts, done = [], 0

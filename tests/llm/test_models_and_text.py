@@ -1,6 +1,7 @@
 """Operators on single texts: against plain Python, exact round trips and held-out labels."""
 
 import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -208,3 +209,24 @@ def test_menus_and_notices_alone_are_no_article():
 def test_headline_and_lead_before_the_article():
     page = f"<body><div>{MENU}<h1>Headline</h1><p>The lead tells it all.</p><article>{STORY}</article><p>More news.</p></div></body>"
     assert main_text.main_text(page).startswith("Headline The lead tells it all. Paragraph 0") and "More news" not in main_text.main_text(page)
+
+
+def test_learned_secrets_after_signs_and_in_addresses():
+    # Credentials made up for the test.
+    rng = np.random.default_rng(5)
+    token = lambda: "tk_" + "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), 29))
+    model = credential_model.CredentialModel([token() for _ in range(300)])
+    tokens = [token() for _ in range(200)]
+    for around in ("auth={}", "see ?sig={}&x=1", "https://host/v1/{}", "'{}'", "a {} b"):
+        hits = sum(around.format(t)[s[1] : s[2]] == t for t in tokens for s in secret_scan.find_secrets(around.format(t), model))
+        assert hits > 180, around
+    assert secret_scan.find_secrets("path/to/some/page=here and/or other=words", model) == []
+
+
+def test_many_secrets_in_one_text_take_linear_time():
+    # Credentials made up for the test.
+    model = credential_model.CredentialModel([f"key{i:06d}abc{i * 7919 % 10**6:06d}" for i in range(200)])
+    text = " ".join(f"password=hunter{i:06d} key{i:06d}abc{i * 31 % 10**6:06d}" for i in range(20_000))
+    start = time.perf_counter()
+    assert len(secret_scan.find_secrets(text, model)) == 40_000
+    assert time.perf_counter() - start < 10
