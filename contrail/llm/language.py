@@ -38,7 +38,6 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-_LETTER = re.compile(r"[^\W\d_]")
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
@@ -94,7 +93,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for a text without letters or an empty model."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         x = np.append(profile(text), 1.0)
         margins = {f: float(w @ x) for f, w in self.family.items()}

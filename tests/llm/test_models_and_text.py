@@ -230,3 +230,10 @@ def test_many_secrets_in_one_text_take_linear_time():
     start = time.perf_counter()
     assert len(secret_scan.find_secrets(text, model)) == 40_000
     assert time.perf_counter() - start < 10
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([(i, " ".join(["the house is on the hill", "das Haus steht auf dem Berg"][i % 2].split() * 9), ["en", "de"][i % 2]) for i in range(60)], "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    odd = spark.createDataFrame([(1, "½ ② Ⅷ 12"), (2, "the house is on the hill")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict_language(odd, model).collect()} == {1: "und", 2: "en"}
