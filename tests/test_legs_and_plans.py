@@ -141,9 +141,9 @@ def test_no_report_plans_a_cartesian_product(spark, sf001):
 
 
 def test_latest_per_key_limits_each_key_before_the_shuffle(spark, sf001):
-    from contrail.plans import reports
+    from contrail.operators.quality import latest_per_key
 
-    plan = physical(reports.upsert_flight_corrections(spark, sf001))
+    plan = physical(latest_per_key(flights(spark, sf001)))
     assert plan.count("WindowGroupLimit") >= 1
 
 
