@@ -38,24 +38,32 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.n_bytes = np.array([len(b) for b in Decoder(definition).bytes_of], np.int64)
 
     def encode(self, text: str, offsets: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
-        """Token ids, and on request the position of each token's first character.
+        """Token ids, and on request the position of the character that holds each token's first byte.
 
         A long text is encoded in pieces cut at word starts, which changes no
         token and bounds the memory.
         """
-        run = self.tokenizer.encode_batch if offsets else self.tokenizer.encode_batch_fast
-        ids, starts, at = [], [], 0
+        ids, at = [], 0
         while at < len(text) or not ids:
             cut = _CUT.search(text, at + PIECE_CHARS)
             end = cut.start() if cut else len(text)
-            found = run([text[at:end]], add_special_tokens=False)[0]
-            ids.append(np.array(found.ids, np.int32))
-            if offsets:
-                starts.append(np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0] + at)
+            ids.append(np.array(self.tokenizer.encode_batch_fast([text[at:end]], add_special_tokens=False)[0].ids, np.int32))
             at = end
-        return np.concatenate(ids), np.concatenate(starts) if offsets else None
+        found = np.concatenate(ids)
+        return found, self.starts(found, text) if offsets else None
+
+    def starts(self, ids: np.ndarray, text: str) -> np.ndarray:
+        """Tokens spell the text's bytes without gaps, so their lengths add up to their places."""
+        sizes = self.n_bytes[ids]
+        at = np.cumsum(sizes) - sizes
+        if text.isascii():
+            return at
+        # Bytes 10xxxxxx continue a character.
+        data = np.frombuffer(text.encode(), np.uint8)
+        return (np.cumsum((data & 0xC0) != 0x80) - 1)[at]
 
 
 class Decoder:
@@ -107,10 +115,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool = True, packed: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and, on request, ``token_starts`` in place of the text.
 
-    ``token_ids`` is an array, or if ``packed`` a binary of little-endian
-    unsigned 32-bit integers, as training loaders map into memory.
-    Null and empty texts have no tokens; special tokens in a text are ordinary
-    text; columns of the result's names are replaced.
+    ``token_starts`` has the character position of each token; tokens that
+    split a character have the same one.  Both are arrays, or if ``packed``
+    binaries of little-endian unsigned 32-bit integers, as training loaders map
+    into memory.  Null and empty texts have no tokens; special tokens in a text
+    are ordinary text; repeated rows are encoded alike; an empty table gives an
+    empty result; columns of the result's names are replaced.
     """
     new = ["token_ids", *["token_starts"] * offsets]
     keep = [c for c in docs.columns if c not in [text, *new]]
@@ -119,15 +129,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in _slices(batches):
-            found = [encoder.encode(t or "", offsets) for t in batch.column(text).to_pylist()]
-            ids = [ids for ids, _ in found]
-            columns = {"token_ids": pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()) if packed else _lists(ids, pa.int32())}
-            if offsets:
-                columns["token_starts"] = _lists([starts for _, starts in found], pa.int32())
-            yield _append(batch.select(keep), columns)
+            found = zip(*[encoder.encode(t or "", offsets) for t in batch.column(text).to_pylist()])
+            column = lambda rows: pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary()) if packed else _lists(rows, pa.int32())
+            yield _append(batch.select(keep), {name: column(rows) for name, rows in zip(new, found)})
 
     rows = docs.select(*[f"`{c}`" for c in [*keep, text]])
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {'binary' if packed and c == 'token_ids' else 'array<int>'}" for c in new)])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {'binary' if packed else 'array<int>'}" for c in new)])
     return rows.mapInArrow(run, schema)
 
 

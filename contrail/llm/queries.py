@@ -96,14 +96,15 @@ def vocabulary() -> str:
 
 
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts of every document, with digests of its ids and of the text they decode to."""
+    """Token counts of every document, with digests of its ids, of the text they decode to and of each token's place in it."""
     definition = vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, definition, offsets=False, packed=True), definition).select(
+    return decode(encode(docs, definition, packed=True), definition).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("token_starts", 256).alias("starts_sha256"),
     )
 
 
