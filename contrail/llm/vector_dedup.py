@@ -24,14 +24,17 @@ from contrail.llm.samples import first_by_hash
 #: Vectors that the centres are fitted on, at most.
 MAX_TRAINING_ROWS = 20_000
 CELL_ROWS = 16_384
-BLOCK_ROWS = 1024
+#: An average cell is four blocks, so a vector moves to about four tasks.
+BLOCK_ROWS = 4096
+#: Rows of a matrix of products worked on at a time.
+SLICE_ROWS = 512
 
 
 def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 10, seed: int = 3) -> np.ndarray:
     """``k`` centres of length 1 for rows of length 1; a centre that loses all rows stays."""
     centres = x[np.random.default_rng(seed).permutation(len(x))[:k]].copy()
     for _ in range(rounds):
-        cell = (x @ centres.T).argmax(axis=1)
+        cell = np.concatenate([(x[i : i + SLICE_ROWS] @ centres.T).argmax(axis=1) for i in range(0, len(x), SLICE_ROWS)])
         sums = np.zeros_like(centres)
         np.add.at(sums, cell, x)
         length = np.linalg.norm(sums, axis=1)
@@ -39,18 +42,45 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 10, seed: int = 3) ->
     return centres
 
 
-def reachable_cells(x: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's own cell, and a matrix of the cells that may hold a vector with at least ``cosine`` to it.
+def distances(centres: np.ndarray) -> np.ndarray:
+    """Distance of every two centres of length 1, from their products."""
+    return np.sqrt(np.maximum(2 - 2 * (centres @ centres.T), 0))
+
+
+def reachable_cells(x: np.ndarray, centres: np.ndarray, apart: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells that may hold a vector with at least ``cosine`` to a row: row, cell, and whether it is the row's own.
 
     The distance of x to the plane between its own centre a and another centre
-    c is (x.a - x.c) / |a - c|; vectors with that cosine are at most
-    sqrt(2 - 2 cosine) apart.
+    c is (x.a - x.c) / |a - c|, where ``apart`` has the |a - c|; vectors with
+    that cosine are at most sqrt(2 - 2 cosine) apart.
     """
-    near = x @ centres.T
-    own = near.argmax(axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)[own]
-    margin = near[np.arange(len(x)), own][:, None] - near
-    return own, margin <= np.sqrt(2 - 2 * cosine) * apart + 1e-9
+    rows, cells, homes = [], [], []
+    for i in range(0, len(x), SLICE_ROWS):
+        near = x[i : i + SLICE_ROWS] @ centres.T
+        own = near.argmax(axis=1)
+        margin = near[np.arange(len(near)), own][:, None] - near
+        # The slack covers the rounding of distances between close centres.
+        row, cell = np.nonzero(margin <= np.sqrt(2 - 2 * cosine) * apart[own] + 1e-7)
+        rows.append(row + i)
+        cells.append(cell)
+        homes.append(own[row] == cell)
+    return np.concatenate(rows), np.concatenate(cells), np.concatenate(homes)
+
+
+def linked_inside(x: np.ndarray, copies: np.ndarray, home: np.ndarray, sides: list[np.ndarray], cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each ``home`` row to rows of the other side (to all others if there is one side), and the groups they form."""
+    links, group = np.zeros(len(x), np.int64), np.arange(len(x))
+    for mine, others in zip(sides, sides[::-1]):
+        mine = mine[home[mine]]
+        for i in range(0, len(mine), SLICE_ROWS):
+            part = mine[i : i + SLICE_ROWS]
+            near = x[part] @ x[others].T >= cosine
+            near &= part[:, None] != others
+            links[part] = near @ copies[others]
+            a, b = np.nonzero(near)
+            a, b = group[part[a]], group[others[b]]
+            group = local_groups(a[a != b], b[a != b], len(x))[group]
+    return links, group
 
 
 def _directions(vectors: pd.Series) -> np.ndarray:
@@ -90,17 +120,17 @@ def vector_groups(
     centres = _fit_centres(vectors, classes.count(), cosine, cell_rows, max_training_rows)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apart = None if centres is None else distances(centres)
         for batch in batches:
             for _, same in batch.groupby(batch["v"].map(len)):
                 x = _directions(same["v"])
                 if centres is None or centres.shape[1] != x.shape[1]:
-                    own, reach = np.zeros(len(x), int), np.ones((len(x), 1), bool)
+                    row, cell, home = np.arange(len(x)), np.zeros(len(x), int), np.ones(len(x), bool)
                 else:
-                    own, reach = reachable_cells(x, centres, cosine)
-                row, cell = np.nonzero(reach)
+                    row, cell, home = reachable_cells(x, centres, apart, cosine)
                 yield pd.DataFrame({
                     "key": same["key"].to_numpy()[row], "kind": same["kind"].to_numpy()[row], "cell": cell,
-                    "home": own[row] == cell, "copies": same["copies"].to_numpy()[row], "v": same["v"].to_numpy()[row],
+                    "home": home, "copies": same["copies"].to_numpy()[row], "v": same["v"].to_numpy()[row],
                 })
 
     shown = vectors.join(classes.select("key", "copies"), "key").mapInPandas(assign, "key long, kind long, cell int, home boolean, copies long, v array<float>")
@@ -138,15 +168,10 @@ def _compare(shown: DataFrame, cosine: float) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         x, key, copies = _directions(rows["v"]), rows["key"].to_numpy(), rows["copies"].to_numpy()
-        near = x @ x.T >= cosine
-        np.fill_diagonal(near, False)
-        if not rows["alone"].iloc[0]:
-            side = rows["side"].to_numpy()
-            near &= side[:, None] != side[None]
-        near &= rows["home"].to_numpy()[:, None]
-        a, b = np.nonzero(near)
-        group = local_groups(a, b, len(key))
-        out = pd.DataFrame({"key": key, "linked": key[group], "links": near @ copies})
+        side = rows["side"].to_numpy()
+        sides = [np.arange(len(key))] if rows["alone"].iloc[0] else [np.flatnonzero(side == 0), np.flatnonzero(side == 1)]
+        links, group = linked_inside(x, copies, rows["home"].to_numpy(), sides, cosine)
+        out = pd.DataFrame({"key": key, "linked": key[group], "links": links})
         return out[(out["links"] > 0) | (out["key"] != out["linked"])]
 
     return tasks.groupBy("task").applyInPandas(compare, "key long, linked long, links long")
