@@ -26,7 +26,9 @@ from contrail.llm.lineage import cut
 WEIGHT_CYCLE = (1, 2, 3)
 MAX_REPEATS = 3
 SLOT_BITS = 17
-BUCKETS = 512
+#: Rows that share a prefix sum: a source of a third of all rows has many such buckets at any size.
+BUCKET_ROWS = 16_384
+MIN_BUCKETS = 512
 #: The schedule has 2^SLOT_BITS rows and at most one more a source; up to so many sources it is broadcast.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -117,10 +119,16 @@ def mix_sources(
     words are never taken; null sources are one source; an empty table gives
     an empty mix.
     """
+    n_buckets = max(MIN_BUCKETS, -(-docs.count() // BUCKET_ROWS))
+    # The caller's columns travel in a struct of their own, whatever their names.
     rows = (
-        docs.withColumns({"_source": _source_key(F.col(f"`{source}`")), "_size": F.coalesce(size, F.lit(0)).cast("long")})
-        .withColumn("_order", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in order_by], F.col("_size")))
-        .withColumn("_bucket", F.pmod(F.shiftright("_order", 32), F.lit(BUCKETS)))
+        docs.select(
+            F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
+            _source_key(F.col(f"`{source}`")).alias("_source"),
+            F.coalesce(size, F.lit(0)).cast("long").alias("_size"),
+        )
+        .withColumn("_order", F.xxhash64(F.lit(seed), *[F.col("_doc")[c] for c in order_by], F.col("_size")))
+        .withColumn("_bucket", F.pmod(F.shiftright("_order", 32), F.lit(n_buckets)))
     )
     buckets = cut(rows.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_bucket_size")))
     slots = F.broadcast if buckets.select("_source").distinct().count() <= MAX_BROADCAST_SOURCES else lambda schedule: schedule
@@ -154,7 +162,7 @@ def mix_sources(
     )
     taken = F.col("_rank") >= 0
     return takes.join(slots(slot_schedule(targets, slot_bits)), ["_source", "_rank"], "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
+        *[F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix"],
         F.struct(
             F.concat_ws("/", "_bucket", "_row", "_source").alias("row"),
             F.col("_size").alias("size"),
