@@ -154,7 +154,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1).
 
     ``und`` with score 0 where the text is null, empty or has no letter;
-    columns of the result's names are replaced.
+    repeated rows alike; an empty table gives an empty result; columns of the
+    result's names are replaced.
     """
     out = ["lang_pred", "score"]
 
@@ -162,7 +163,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=out)
 
-    return (
-        docs.withColumn("_found", predict(F.col(f"`{text}`")))
-        .select(*[F.col(f"`{c}`") for c in docs.columns if c not in out], "_found.lang_pred", "_found.score")
-    )
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in out]
+    found = docs.select(*keep, predict(F.col(f"`{text}`")).alias("score"))
+    return found.select(*keep, "score.lang_pred", "score.score")

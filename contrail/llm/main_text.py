@@ -241,12 +241,12 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with ``text`` in place of the HTML.
 
     Null, empty and broken pages give the text that can be read, "" if none;
-    repeated rows stay; a column named ``text`` is replaced.
+    repeated rows stay; an empty table gives an empty result; a column named
+    ``text`` is replaced.
     """
 
     @F.pandas_udf("string")
     def extract(rows: pd.Series) -> pd.Series:
         return pd.Series([main_text(h) for h in rows], dtype=object)
 
-    found = pages.withColumn("_text", extract(F.col(f"`{html}`")))
-    return found.select(*[F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")], F.col("_text").alias("text"))
+    return pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")], extract(F.col(f"`{html}`")).alias("text"))

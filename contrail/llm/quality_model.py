@@ -146,7 +146,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, cut: float = CUT
     """``docs`` with ``score`` (0 to 1, higher: better) and ``predicted`` (1 if the score reaches ``cut``).
 
     Needs ``text`` and ``n_chars``; null and empty texts are scored like any
-    other, repeated rows alike, and columns of the result's names are replaced.
+    other, repeated rows alike, an empty table gives an empty result, and columns
+    of the result's names are replaced.
     """
     out = ["score", "predicted"]
 
@@ -154,7 +155,5 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, cut: float = CUT
     def score(texts: pd.Series, sizes: pd.Series) -> pd.Series:
         return pd.Series([model.score(t, n) for t, n in zip(texts, sizes)], dtype=float)
 
-    return (
-        docs.withColumn("_score", score("text", "n_chars"))
-        .select(*[F.col(f"`{c}`") for c in docs.columns if c not in out], F.col("_score").alias("score"), (F.col("_score") >= cut).cast("int").alias("predicted"))
-    )
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in out]
+    return docs.select(*keep, score("text", "n_chars").alias("score")).withColumn("predicted", (F.col("score") >= cut).cast("int"))

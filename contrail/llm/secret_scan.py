@@ -80,16 +80,15 @@ def learn_formats(docs: DataFrame, text: str = "text", max_examples: int = MAX_E
 def scan_secrets(docs: DataFrame, model: CredentialModel | None, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: an array of (kind, start, end), empty where there are none.
 
-    Null and empty texts have none, repeated rows the same, and a column named
-    ``secrets`` is replaced.
+    Null and empty texts have none, repeated rows the same, an empty table gives
+    an empty result, and a column named ``secrets`` is replaced.
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, model)] for t in texts], dtype=object)
 
-    found = docs.withColumn("_secrets", scan(F.col(f"`{text}`")))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"], F.col("_secrets").alias("secrets"))
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "secrets"], scan(F.col(f"`{text}`")).alias("secrets"))
 
 
 def redact(docs: DataFrame, model: CredentialModel | None, text: str = "text") -> DataFrame:

@@ -133,32 +133,27 @@ def simhash_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     out = ["fingerprint", "component_id", "group"]
     keep = [F.col(f"`{c}`") for c in docs.columns if c not in [text, *out]]
-    marked = cut(docs.select(*keep, fingerprint_column(F.col(f"`{text}`"), shingle).alias("_fp"), F.col(f"`{doc_id}`").alias("_id")))
-    distinct = cut(marked.groupBy("_fp").agg(F.min("_id").alias("_first")))
-    groups = connected_components(linked_groups(distinct.select(F.col("_fp").alias("fingerprint")), radius))
-    grouped = distinct.join(groups, distinct["_fp"] == groups["node"], "left").select("_fp", "_first", F.coalesce("component", "_fp").alias("_group"))
-    firsts = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    named = cut(grouped.join(firsts, "_group").select("_fp", "component_id", "_group"))
-    return marked.join(named, "_fp").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in [text, *out]],
-        F.lower(F.lpad(F.hex("_fp"), 16, "0")).alias("fingerprint"),
-        "component_id",
-        F.col("_group").alias("group"),
+    # The result's own names are the only ones that the caller's columns can't have.
+    marked = cut(docs.select(*keep, fingerprint_column(F.col(f"`{text}`"), shingle).alias("fingerprint"), F.col(f"`{doc_id}`").alias("component_id")))
+    distinct = cut(marked.groupBy("fingerprint").agg(F.min("component_id").alias("first")))
+    groups = connected_components(linked_groups(distinct.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    firsts = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = cut(grouped.join(firsts, "group").select("fingerprint", "component_id", "group"))
+    return marked.drop("component_id").join(named, "fingerprint").select(
+        *keep, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "group"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Where rows share that id, the text with the smallest hash stays, once.
+    Where rows share that id, the text with the smallest hash stays, once.  Null
+    and empty texts are one group; an empty table gives an empty result.
     """
-    mark = F.xxhash64(F.col(f"`{text}`"))
-    ids = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"), mark.alias("mark"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{doc_id}`").alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("mark"))
+    ids = rows.select("id", F.col("row")[text].alias("text"), "mark")
     groups = simhash_groups(ids, "text", "id", shingle, radius).where(F.col("id").eqNullSafe(F.col("component_id")))
-    first = groups.groupBy("group", "id").agg(F.min("mark").alias("_kept_mark")).select(F.col("id").alias("_kept"), "_kept_mark")
-    rows = docs.withColumn("_mark", mark)
-    return (
-        rows.join(first, F.col(f"`{doc_id}`").eqNullSafe(F.col("_kept")) & (F.col("_mark") == F.col("_kept_mark")))
-        .dropDuplicates([doc_id, "_mark"])
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    first = groups.groupBy("group", "id").agg(F.min("mark").alias("kept_mark")).select(F.col("id").alias("kept_id"), "kept_mark")
+    kept = rows.join(first, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("mark") == F.col("kept_mark")))
+    return kept.dropDuplicates(["id", "mark"]).select("row.*")
