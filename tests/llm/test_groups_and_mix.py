@@ -1,5 +1,6 @@
 """Operators that compare or count across rows: against brute force over small tables."""
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -60,6 +61,41 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert vector_dedup.vector_groups(table.limit(0)).count() == 0
 
 
+def test_two_thousand_centres_take_little_memory():
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    centres = x[:2000]
+    tracemalloc.start()
+    row, cell, home = vector_dedup.reachable_cells(x, centres, vector_dedup.distances(centres), 0.98)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6 and home.sum() == len(x)
+    assert (cell[home & (row < 2000)] == np.arange(2000)).all()
+
+
+@pytest.mark.parametrize("rows_a_bucket", [7, 16_384])
+def test_mix_does_not_depend_on_its_buckets(spark, monkeypatch, rows_a_bucket):
+    monkeypatch.setattr(source_mix, "MIN_BUCKETS", 1)
+    monkeypatch.setattr(source_mix, "BUCKET_ROWS", rows_a_bucket)
+    docs = spark.createDataFrame([(i, "ab"[i % 3 == 0], i % 50) for i in range(900)], "doc_id long, source string, n int")
+    taken = source_mix.words_taken(source_mix.mix_sources(docs, F.col("n")), ("doc_id", "source")).toPandas()
+    assert len(taken) == 900 and (taken.groupby("source").taken.sum() - taken.groupby("source").target.first()).abs().max() <= 1
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["_source", "_size", "_doc", "_bucket", "_order", "_fp", "_id", "_mark", "id", "mark", "row", "node", "first", "kept_id", "fingerprint"]
+    docs = spark.createDataFrame([(i, f"some text number {i % 2}", "s") for i in range(6)], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit(f"my {c}").alias(c) for c in names])
+    mine = lambda rows, lost=(): all(r[c] == f"my {c}" for r in rows for c in names if c not in lost)
+    mixed = source_mix.mix_sources(docs, F.lit(4)).collect()
+    kept = simhash.drop_near_duplicates(docs).collect()
+    grouped = simhash.simhash_groups(docs).collect()
+    assert len({r.doc_id for r in mixed}) == len(grouped) == 6 and {r.doc_id for r in kept} == {r.component_id for r in grouped}
+    assert mine(mixed) and mine(kept) and mine(grouped, ["fingerprint"])
+    assert source_mix.mix_sources(docs.limit(0), F.lit(4)).count() == simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_ROWS", 4)
     rng = np.random.default_rng(7)

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from contrail.llm import byte_bpe, credential_model, language, main_text, quality_model, quality_rules, secret_scan
 from contrail.llm.words import WORD_RE
@@ -237,3 +238,48 @@ def test_numbers_are_no_letters(spark):
     model = language.fit_language_model(docs)
     odd = spark.createDataFrame([(1, "½ ② Ⅷ 12"), (2, "the house is on the hill")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.predict_language(odd, model).collect()} == {1: "und", 2: "en"}
+
+
+def test_columns_of_any_name_are_kept_and_empty_tables_stay_empty(spark):
+    definition = byte_bpe.read_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    names = ["_words", "_lines", "_windows", "_starts", "_n", "_m", "_base", "_failed", "row", "found", "_score", "_found", "_secrets", "_text"]
+    docs = spark.createDataFrame([(1, "One text.", 9), (2, None, None)], "doc_id long, text string, n_chars long")
+    docs = docs.select("*", *[F.lit(f"my {c}").alias(c) for c in names])
+    steps = [
+        quality_rules.judge,
+        lambda d: quality_model.score_quality(d, quality_model.fit(np.zeros((0, quality_model.N_FEATURES)), np.zeros(0))),
+        lambda d: language.predict_language(d, language.LanguageModel()),
+        lambda d: secret_scan.scan_secrets(d, None),
+        lambda d: secret_scan.redact(d, None),
+        lambda d: main_text.extract_main_text(d.withColumnRenamed("text", "html")),
+        lambda d: byte_bpe.decode(byte_bpe.encode(d, definition), definition),
+    ]
+    for step in steps:
+        rows = step(docs).collect()
+        assert len(rows) == 2 and all(r[c] == f"my {c}" for r in rows for c in names)
+        assert step(docs.limit(0)).count() == 0
+
+
+def test_text_in_other_scripts_and_languages_is_kept(spark):
+    clean = {
+        "ru": "Старый дом стоял на краю деревни и каждый вечер хозяин зажигал в окне лампу чтобы путники видели дорогу",
+        "ja": "古い 家 は 村 の はずれ に 立って いて 毎晩 主人 が 窓 に 灯り を ともした",
+        "it": "La vecchia casa era alla fine del paese e ogni sera il padrone accendeva una lampada per chi passava di là",
+        "pl": "Stary dom stał na skraju wsi i nie było w nim nikogo oprócz gospodarza który od lat czekał na syna",
+    }
+    # Different endings keep windows from repeating.
+    rows = [(k, " ".join(f"{w}{c}" if i % 3 == 2 else w for c in "абвгдежз" for i, w in enumerate(t.split()))) for k, t in clean.items() if k in ("ru", "ja")]
+    rows += [(k, " ".join(f"{w}{c}" if i % 3 == 2 else w for c in "abcdefgh" for i, w in enumerate(t.split()))) for k, t in clean.items() if k in ("it", "pl")]
+    rows.append(("noise", " ".join(f"qxz{i:03d}vbn" for i in range(80))))
+    found = {r.lang: r.kept for r in quality_rules.judge(spark.createDataFrame(rows, "lang string, text string")).collect()}
+    assert found == {"ru": True, "ja": True, "it": True, "pl": True, "noise": False}
+
+
+def test_token_starts_are_the_characters_of_their_first_bytes():
+    definition = byte_bpe.read_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    encoder, decoder = byte_bpe.Encoder(definition), byte_bpe.Decoder(definition)
+    text = "it's 12  é😀 \U00013000𝔘 naïve 日本語\n\n x, " * 5
+    ids, starts = encoder.encode(text)
+    done = [sum(len(decoder.bytes_of[i]) for i in ids[:k]) for k in range(len(ids))]
+    character_of = [i for i, c in enumerate(text) for _ in c.encode()]
+    assert starts.tolist() == [character_of[n] for n in done]
