@@ -46,10 +46,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with the text that they decode to."""
+    """Token ids of every document, each token's place in the text, and the text that the ids decode to."""
     definition = vocabulary()
-    tokens = decode(encode(docs.select(*DOCUMENT), definition, offsets=False), definition)
-    return tokens.select("doc_id", F.col("decoded").cast("string").alias("text"), "lang", "source", "n_chars", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    tokens = decode(encode(docs.select(*DOCUMENT), definition), definition)
+    return tokens.select("doc_id", F.col("decoded").cast("string").alias("text"), "lang", "source", "n_chars", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "token_starts")
 
 
 STAGES = [
