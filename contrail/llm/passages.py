@@ -240,7 +240,7 @@ def excerpt_places(docs: DataFrame, min_words: int, shingle: int) -> DataFrame:
     repeated = cut(places.join(shared, "key"))
     stretches = repeated.where("alike and stretch != 0").select("doc_id", "paragraph", "first_word", F.col("n_words").cast("long").alias("n_words"), F.col("stretch").alias("passage_id"))
     # Where copies differ around a seed, the runs are looked at one by one.
-    near = repeated.where("not alike").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near"))
+    near = cut(repeated.where("not alike").groupBy("doc_id", "version").agg(F.collect_set("word").alias("near")))
     found = docs.join(near, ["doc_id", "version"]).select("doc_id", "text", "near").mapInArrow(find_excerpts, f"doc_id {kind}, paragraph int, first_word int, key long")
     return stretches.union(found.select("doc_id", "paragraph", "first_word", F.lit(min_words).cast("long").alias("n_words"), F.col("key").alias("passage_id")))
 
@@ -262,8 +262,9 @@ def repeated_passages(
     of one id are one document.  An empty table gives an empty result.
     """
     bands = tune_bands(similarity)
-    lines = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
-    lines = lines.withColumn("n_words", word_count(F.col("line"))).where(F.col("n_words") >= min_words).withColumn("key", F.xxhash64("line"))
+    every_line = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("paragraph", "line"))
+    every_line = every_line.where(F.length("line") >= 2 * min_words - 1).withColumn("key", F.xxhash64("line"))
+    lines = every_line.withColumn("n_words", word_count(F.col("line"))).where(F.col("n_words") >= min_words)
 
     @F.pandas_udf("array<long>")
     def sketch(paragraphs: pd.Series) -> pd.Series:
@@ -275,7 +276,8 @@ def repeated_passages(
     ties = banded.join(heads, "band").where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b"))
     candidates = connected_components(ties)
 
-    # One copy of each candidate's text is enough: the one at its first place.
+    # One copy of each candidate's text is enough: the one at its first place.  The places are stored before they meet the
+    # texts, so that Spark knows their size: while they are few, it sends them to the texts and not the texts through a shuffle.
     spot = F.xxhash64("doc_id", "paragraph")
     wanted = places.select("key", spot.alias("spot")).join(candidates, places["key"] == candidates["node"]).groupBy("key", "component").agg(F.min("spot").alias("spot"))
 
@@ -283,8 +285,8 @@ def repeated_passages(
     def shingles(paragraphs: pd.Series) -> pd.Series:
         return pd.Series([np.unique(s).view(np.int64) for s in shingle_hashes(paragraphs.tolist(), shingle)], dtype=object)
 
-    texts = lines.select("key", spot.alias("spot"), "line").join(wanted, ["key", "spot"]).select("key", "component", shingles("line").alias("shingles"))
-    tasks = pair_up_blocks(texts, "component", F.col("key"), BLOCK_ROWS)
+    compared = cut(pair_up_blocks(cut(wanted), "component", F.col("key"), BLOCK_ROWS).select("key", "spot", "task"))
+    tasks = every_line.select("key", spot.alias("spot"), "line").join(compared, ["key", "spot"]).select("task", "key", shingles("line").alias("shingles"))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         key = rows["key"].to_numpy()
