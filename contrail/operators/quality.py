@@ -17,8 +17,12 @@ from contrail.schemas import CLOCK_COLUMNS, LEG_KEY
 
 
 def dedupe_flights(flights: DataFrame) -> DataFrame:
-    """Distinct rows: rows equal in every column (NULLs equal) collapse to one."""
-    return flights.distinct()
+    """Distinct rows: rows equal in every column (NULLs equal) collapse to one.
+
+    Copies agree in their leg key, so rows first move by it and a task holds the
+    distinct rows of one partition, not those of a whole file.
+    """
+    return flights.repartition(*LEG_KEY).distinct()
 
 
 def latest_per_key(flights: DataFrame, key: list[str] = LEG_KEY, order: str = "loaded_at") -> DataFrame:
