@@ -48,10 +48,11 @@ def duplicate_key_report(flights: DataFrame, key: list[str] = LEG_KEY) -> DataFr
     the first of its copies.  A revision is a row whose key was delivered
     earlier (smaller ``loaded_at``) with different flight content.  Copies
     are first counted per distinct row; a window over the versions of each
-    key then compares a version with everything loaded before it.
+    key then compares a version with everything loaded before it.  All of this
+    needs the rows of a key together, so they move once.
     """
     content_cols = [c for c in flights.columns if c not in ("src_file", "loaded_at")]
-    versions = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = flights.repartition(*key).groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
     content = F.struct(*[F.col(c) for c in content_cols])
     versions = versions.withColumns({"_content": content, "_t": F.unix_micros("loaded_at")})
     earlier = (
@@ -62,11 +63,13 @@ def duplicate_key_report(flights: DataFrame, key: list[str] = LEG_KEY) -> DataFr
     lo, hi = F.min("_content").over(earlier), F.max("_content").over(earlier)
     revised = lo.isNotNull() & ~(lo.eqNullSafe(F.col("_content")) & hi.eqNullSafe(F.col("_content")))
     flagged = versions.withColumn("_revision", revised)
-    return flagged.groupBy("src_file").agg(
-        F.sum("_copies").cast("long").alias("rows"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("exact_repeats"),
-        F.sum(F.when(F.col("_revision"), F.col("_copies")).otherwise(0)).cast("long").alias("revisions"),
-        F.countDistinct(F.struct(*[F.col(k) for k in key])).alias("keys"),
+    per_key = flagged.groupBy("src_file", *[k for k in key if k != "src_file"]).agg(
+        F.sum("_copies").alias("rows"),
+        F.sum(F.col("_copies") - 1).alias("exact_repeats"),
+        F.sum(F.when(F.col("_revision"), F.col("_copies")).otherwise(0)).alias("revisions"),
+    )
+    return per_key.groupBy("src_file").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("rows", "exact_repeats", "revisions")], F.count(F.lit(1)).alias("keys")
     )
 
 
