@@ -179,27 +179,33 @@ def leg_pair_counts_by_airline(flights: DataFrame) -> DataFrame:
     )
 
 
-def _dated_legs(flights: DataFrame) -> DataFrame:
-    """Distinct rows with a readable date and a registration, both normalised.
+AIRCRAFT_DAY = ["_date", "_tail"]
 
-    The distinct runs as a partial aggregation in every task before its
-    shuffle, so repeated deliveries collapse where they are read: even a
-    group of copies holding a large share of all rows never reaches one task
-    whole.
+
+def _dated_legs(flights: DataFrame, by: list[str] = AIRCRAFT_DAY) -> DataFrame:
+    """Distinct rows with a readable date and a registration, both normalised, partitioned by the columns ``by``.
+
+    Copies agree in every column, so rows that moved by ``by`` are made distinct
+    where they arrive, and what follows needs no further shuffle of rows.
     """
     return (
         flights.withColumn("_date", flight_date("FL_DATE"))
         .withColumn("_tail", clean_tail("TAIL_NUM"))
         .where(F.col("_date").isNotNull() & F.col("_tail").isNotNull())
+        .repartition(*by)
         .distinct()
     )
 
 
 def leg_connections(flights: DataFrame) -> DataFrame:
     """Real connections: same date, airline, flight number and aircraft, the next leg leaving
-    from the airport the first reached, after the first is due in (minutes of day)."""
+    from the airport the first reached, after the first is due in (minutes of day).
+
+    Only legs that share these keys with another one are joined, a small part of all.
+    """
+    keys = ["_date", "AIRLINE_ID", "FL_NUM", "_tail"]
     legs = (
-        _dated_legs(flights)
+        _dated_legs(flights, keys)
         .where(F.col("CRS_DEP_TIME").isNotNull() & F.col("CRS_ARR_TIME").isNotNull())
         .select(
             "_date",
@@ -211,9 +217,10 @@ def leg_connections(flights: DataFrame) -> DataFrame:
             clock_minutes("CRS_ARR_TIME").alias("_arr"),
             clock_minutes("CRS_DEP_TIME").alias("_dep"),
         )
+        .withColumn("_legs", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        .where("_legs > 1")
     )
     a, b = legs.alias("a"), legs.alias("b")
-    keys = ["_date", "AIRLINE_ID", "FL_NUM", "_tail"]
     cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
     cond += [
         F.col("a.DEST_AIRPORT_ID") == F.col("b.ORIGIN_AIRPORT_ID"),

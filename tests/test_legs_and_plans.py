@@ -158,3 +158,35 @@ def test_many_copies_of_one_leg(spark, sf001):
     assert len(legs.leg_pairs(overnight_copies(spark, sf001, 50_000)).take(5)) == 5
     few = overnight_copies(spark, sf001, 37)
     assert legs.leg_pairs(few).count() == legs.leg_pairs_rowwise(few).count() == 37 * 37
+
+
+def flight_row_shuffles(df) -> int:
+    """How often the plan moves whole flight rows, once it has run; a shuffle used twice counts once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan.count("ReadSchema: struct<src_file:string")
+
+
+def test_rows_are_made_distinct_after_they_moved(spark, sf001):
+    from contrail.operators import quality
+
+    fl = flights(spark, sf001)
+    for report in [quality.dedupe_flights, quality.duplicate_key_report]:
+        moved_from = physical(report(fl)).split("REPARTITION_BY_COL")
+        assert len(moved_from) == 2 and "Aggregate" not in moved_from[1], report.__name__
+    assert physical(legs.aircraft_rotations(fl)).count("Exchange") == 1
+
+
+def test_both_sides_of_a_join_share_one_shuffle_of_flight_rows(spark, sf001):
+    from contrail.operators import airport_flow, punctuality
+
+    fl = flights(spark, sf001)
+    for report in [legs.leg_connections]:
+        assert flight_row_shuffles(report(fl)) == 1, report.__name__
+
+
+def test_the_clean_table_sorts_rows_after_they_moved(spark, sf001):
+    from contrail.operators.cleaning import clean_flights
+
+    moved_from = physical(clean_flights(flights(spark, sf001))).split("REPARTITION_BY_COL")
+    assert len(moved_from) == 2 and "Sort" not in moved_from[1] and "Exchange" not in moved_from[0].replace("Exchange hashpartitioning(date", "")
