@@ -171,7 +171,7 @@ def test_rows_are_made_distinct_after_they_moved(spark, sf001):
     from contrail.operators import quality
 
     fl = flights(spark, sf001)
-    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport]:
+    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport, legs.aircraft_utilization]:
         moved_from = physical(report(fl)).split("REPARTITION_BY_COL")
         assert len(moved_from) == 2 and "Aggregate" not in moved_from[1], report.__name__
     assert physical(legs.aircraft_rotations(fl)).count("Exchange") == 1
