@@ -32,9 +32,12 @@ def recent_rates(daily: DataFrame, keys: list[str], prefix: str, days: int) -> D
 def leg_recent_punctuality(flights: DataFrame, days: int = 28) -> DataFrame:
     """Every leg with the late share of its route and of its flight number over the days before its own.
 
-    Only earlier dates count, so the rates can be used to predict the leg.
+    Only earlier dates count, so the rates can be used to predict the leg.  The
+    joins leave out legs without airline, flight number or airport; doing so
+    first lets the rates and the legs share one shuffle of the flight rows.
     """
-    legs = late_flag(current_legs(flights)).select(*LEG_KEY, "date", "DEST_AIRPORT_ID", "late")
+    placed = " and ".join(f"{c} is not null" for c in FLIGHT)
+    legs = late_flag(current_legs(flights).where(placed)).select(*LEG_KEY, "date", "DEST_AIRPORT_ID", "late")
     daily = legs.groupBy(*FLIGHT, "date").agg(F.count("late").alias("known"), F.sum(F.coalesce("late", F.lit(0))).alias("late"))
     rates = recent_rates(daily, FLIGHT, "flight", days).join(recent_rates(daily, ROUTE, "route", days), [*ROUTE, "date"])
     return legs.join(rates, [*FLIGHT, "date"]).select(

@@ -181,7 +181,7 @@ def test_both_sides_of_a_join_share_one_shuffle_of_flight_rows(spark, sf001):
     from contrail.operators import airport_flow, punctuality
 
     fl = flights(spark, sf001)
-    for report in [legs.leg_connections, airport_flow.one_stop_connections]:
+    for report in [legs.leg_connections, airport_flow.one_stop_connections, punctuality.leg_recent_punctuality]:
         assert flight_row_shuffles(report(fl)) == 1, report.__name__
 
 
