@@ -17,9 +17,10 @@ def leg_history(flights: DataFrame) -> DataFrame:
 
     A delivery that repeats what the one before it said opens no version.  The
     newest version of a leg has no ``valid_to``.  Of rows loaded at the same time
-    the one that the keyed flight table would keep counts.
+    the one that the keyed flight table would keep counts.  The rows of a leg
+    move once and serve both steps.
     """
-    loads = latest_per_key(flights, [*LEG_KEY, "loaded_at"], order="src_file")
+    loads = latest_per_key(flights.repartition(*LEG_KEY), [*LEG_KEY, "loaded_at"], order="src_file")
     leg = Window.partitionBy(*LEG_KEY).orderBy("loaded_at")
     content = F.struct(*[c for c in FLIGHT_COLUMNS if c not in LEG_KEY])
     versions = loads.withColumn("before", F.lag(content).over(leg)).where(~content.eqNullSafe(F.col("before")))

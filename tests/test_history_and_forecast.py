@@ -42,3 +42,8 @@ def test_forecast_beats_last_week_and_ignores_what_came(spark, sf001):
     columns = ["DEST_AIRPORT_ID", "FL_DATE", "forecast", "last_week"]
     frames.assert_same_rows(late_arrivals_forecast(changed).select(*columns), frames.spark_rows(found.select(*columns)))
     assert late_arrivals_forecast(clean.limit(0)).isEmpty()
+
+
+def test_the_rows_of_a_leg_move_once_for_its_history(spark, sf0001):
+    plan = leg_history(flights(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
