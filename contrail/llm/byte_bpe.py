@@ -38,7 +38,8 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.n_bytes = np.array([len(b) for b in Decoder(definition).bytes_of], np.int64)
+        self.decoder = Decoder(definition)
+        self.n_bytes = np.array([len(b) for b in self.decoder.bytes_of], np.int64)
 
     def encode(self, text: str, offsets: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Token ids, and on request the position of the character that holds each token's first byte.
@@ -112,7 +113,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(i, SLICE_ROWS)
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool = True, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool = True, packed: bool = False, decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and, on request, ``token_starts`` in place of the text.
 
     ``token_starts`` has the character position of each token; tokens that
@@ -120,21 +121,26 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", offsets: bool =
     binaries of little-endian unsigned 32-bit integers, as training loaders map
     into memory.  Null and empty texts have no tokens; special tokens in a text
     are ordinary text; repeated rows are encoded alike; an empty table gives an
-    empty result; columns of the result's names are replaced.
+    empty result; columns of the result's names are replaced.  With ``decoded``
+    the bytes that the ids stand for are added as :func:`decode` gives them, by
+    the same Python process, which takes half the memory of two.
     """
     new = ["token_ids", *["token_starts"] * offsets]
-    keep = [c for c in docs.columns if c not in [text, *new]]
+    keep = [c for c in docs.columns if c not in [text, *new, *["decoded"] * decoded]]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in _slices(batches):
-            found = zip(*[encoder.encode(t or "", offsets) for t in batch.column(text).to_pylist()])
+            found = list(zip(*[encoder.encode(t or "", offsets) for t in batch.column(text).to_pylist()]))
             column = lambda rows: pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary()) if packed else _lists(rows, pa.int32())
-            yield _append(batch.select(keep), {name: column(rows) for name, rows in zip(new, found)})
+            columns = {name: column(rows) for name, rows in zip(new, found)}
+            if decoded:
+                columns["decoded"] = pa.array([encoder.decoder.decode(ids) for ids in found[0]], pa.binary())
+            yield _append(batch.select(keep), columns)
 
     rows = docs.select(*[f"`{c}`" for c in [*keep, text]])
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {'binary' if packed else 'array<int>'}" for c in new)])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep), *(f"{c} {'binary' if packed else 'array<int>'}" for c in new), *["decoded binary"] * decoded])
     return rows.mapInArrow(run, schema)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.byte_bpe import decode, encode
+from contrail.llm.byte_bpe import encode
 from contrail.llm.quality_model import fit_quality_model, score_quality
 from contrail.llm.queries import vocabulary
 from contrail.llm.secret_scan import learn_formats, redact
@@ -47,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, each token's place in the text, and the text that the ids decode to."""
-    definition = vocabulary()
-    tokens = decode(encode(docs.select(*DOCUMENT), definition), definition)
+    tokens = encode(docs.select(*DOCUMENT), vocabulary(), decoded=True)
     return tokens.select("doc_id", F.col("decoded").cast("string").alias("text"), "lang", "source", "n_chars", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "token_starts")
 
 

@@ -283,3 +283,10 @@ def test_token_starts_are_the_characters_of_their_first_bytes():
     done = [sum(len(decoder.bytes_of[i]) for i in ids[:k]) for k in range(len(ids))]
     character_of = [i for i, c in enumerate(text) for _ in c.encode()]
     assert starts.tolist() == [character_of[n] for n in done]
+
+
+def test_one_process_encodes_and_decodes(spark, odd):
+    definition = byte_bpe.read_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    together, apart = byte_bpe.encode(odd, definition, decoded=True), byte_bpe.decode(byte_bpe.encode(odd, definition), definition)
+    assert together.schema == apart.schema and sorted(map(str, together.collect())) == sorted(map(str, apart.collect()))
+    assert together._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
