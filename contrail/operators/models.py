@@ -21,6 +21,8 @@ from contrail.operators.features import late_flag
 
 CATEGORICAL = ["AIRLINE_ID", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", "DAY_OF_WEEK"]
 NUMERIC = ["dep_hours", "arr_hours", "distance", "distance_missing"]
+#: Training reads its rows many times; a task reads about this many at once, however large the files are.
+TASK_ROWS = 250_000
 
 
 def schedule_features(flights: DataFrame) -> DataFrame:
@@ -61,19 +63,25 @@ def _split(df: DataFrame, train_months, test_months) -> tuple[DataFrame, DataFra
     return train, test
 
 
+def _training_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, cached in partitions of about ``TASK_ROWS``, and their number."""
+    n = rows.count()
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n // TASK_ROWS))
+    return rows.repartition(parts).cache(), n
+
+
 def late_classifier(flights: DataFrame, train_months=(4, 5), test_months=(6,)) -> DataFrame:
     """Logistic regression of the late flag; one row of train/test sizes, test AUC and base rate."""
     spark = flights.sparkSession
     data = schedule_features(late_flag(flights)).where(F.col("late").isNotNull())
-    data = data.withColumn("label", F.col("late").cast("double"))
+    data = data.select("MONTH", *CATEGORICAL, *NUMERIC, F.col("late").cast("double").alias("label"))
     train, test = _split(data, train_months, test_months)
-    train = train.cache()
+    train, n_train = _training_rows(train)
     pipeline = Pipeline(stages=_encoder_stages() + [LogisticRegression(maxIter=50, regParam=0.001)])
     model = pipeline.fit(train)
-    scored = model.transform(test).cache()
+    scored = model.transform(test).select("label", "rawPrediction").cache()
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC", rawPredictionCol="rawPrediction").evaluate(scored)
     sizes = scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("base_rate")).first()
-    n_train = train.count()
     train.unpersist()
     scored.unpersist()
     return spark.createDataFrame(
@@ -102,14 +110,10 @@ def arrival_delay_regression(
     data = schedule_features(flights.withColumn("label", d.cast("double"))).where(
         F.col("label").isNotNull() & F.col("MONTH").isNotNull()
     )
-    data = data.withColumns(
-        {
-            "dep_hour": F.floor(F.col("CRS_DEP_TIME") / 100).cast("int"),
-            "arr_hour": F.floor(F.col("CRS_ARR_TIME") / 100).cast("int"),
-        }
-    )
+    hour = lambda name, t: F.floor(F.col(t) / 100).cast("int").alias(name)
+    data = data.select("MONTH", *CATEGORICAL, *NUMERIC, hour("dep_hour", "CRS_DEP_TIME"), hour("arr_hour", "CRS_ARR_TIME"), "label")
     train, test = _split(data, train_months, test_months)
-    train = train.cache()
+    train, n_train = _training_rows(train)
     mean = train.agg(F.avg("label")).first()[0]
 
     def ridge(reg: float) -> Pipeline:
@@ -125,13 +129,12 @@ def arrival_delay_regression(
         scores = {r: scorer.evaluate(ridge(r).fit(fit_part).transform(check_part)) for r in reg_params}
         reg = min(scores, key=scores.get)
     model = ridge(reg).fit(train)
-    scored = model.transform(test).cache()
+    scored = model.transform(test).select("label", "prediction").cache()
     rmse = RegressionEvaluator(metricName="rmse").evaluate(scored)
     baseline = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean if mean is not None else 0.0), 2))).alias("rmse_mean"),
     ).first()
-    n_train = train.count()
     train.unpersist()
     scored.unpersist()
     return spark.createDataFrame(
