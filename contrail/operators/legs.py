@@ -114,29 +114,38 @@ def _join_sides(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def leg_pairs(flights: DataFrame) -> DataFrame:
+def leg_pairs(flights: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per ordered pair of input legs (a, b) that pair, repeats included.
 
     Works on raw flights or on the feature table (it reuses the hour columns
     when present).  Columns: a's airline, flight number, aircraft, destination
     and scheduled arrival hours; b's origin and scheduled departure hours.
+    ``parts`` fixes the number of partitions.
     """
-    groups = pair_groups(flights)
-    return expand_copies(groups).select(*PAIR_COLUMNS)
+    groups = pair_groups(flights).select(*PAIR_COLUMNS, "n")
+    return expand_copies(groups, parts).select(*PAIR_COLUMNS)
+
+
+#: Where the number of partitions is fixed, a row moves as up to this many copies.
+COPIES_MOVED_AS_ONE = 1000
 
 
-def expand_copies(groups: DataFrame) -> DataFrame:
+def expand_copies(groups: DataFrame, parts: int | None = None) -> DataFrame:
     """Each row ``n`` times.
 
     In two steps of at most the square root of ``n`` each: a leg repeated
     50,000 times pairs with itself 2.5 billion times, far beyond what one array
     can hold, while two arrays of 50,000 numbers are small.  Between the steps
     the parts of large groups are dealt out evenly, so no task expands one alone.
+    With ``parts`` they go to that many partitions; a task that has to write all
+    copies then reads each distinct row about once.
     """
     side = F.ceil(F.sqrt("n"))
+    if parts:
+        side = F.greatest(side, F.lit(COPIES_MOVED_AS_ONE).cast("long"))
+    blocks = groups.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, side)))
     return (
-        groups.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, side)))
-        .hint("rebalance")
+        (blocks.repartition(parts) if parts else blocks.hint("rebalance"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(side, F.col("n") - F.col("_from")))))
         .drop("_from", "_copy")
     )

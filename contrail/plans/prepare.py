@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contrail.operators.legs import PAIR_COLUMNS, leg_pairs
+from contrail.operators.legs import leg_pairs
 from contrail.plans.loading import load_flight_files
 from contrail.session import new_work_path, path_exists
 from contrail.sources.sinks import read_csv, write_csv
@@ -59,7 +59,7 @@ def prepare_flights(
         if p and path_exists(spark, p):
             raise FileExistsError(f"output folder already exists: {p}")
     loaded = load_flight_files(spark, header_paths, headerless_paths, new_work_path(spark, "prepared-lines"))
-    write_csv(leg_pairs(loaded.flights()).select(*PAIR_COLUMNS), pairs_path, files=files)
+    write_csv(leg_pairs(loaded.flights(), parts=files), pairs_path)
     if quarantine_path:
         write_csv(loaded.bad_lines(), quarantine_path)
     return PreparedFlights(pairs_path, quarantine_path)

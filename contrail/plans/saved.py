@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.features import flight_features
-from contrail.operators.legs import PAIR_COLUMNS, leg_pairs
+from contrail.operators.legs import leg_pairs
 from contrail.operators.lookups import label_all
 from contrail.plans.prepare import PAIR_SCHEMA
 from contrail.schemas import FLIGHT_TABLE_SCHEMA
@@ -71,7 +71,7 @@ def describe_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 def single_file_pairs(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The leg pairs written as exactly one CSV file with a header; describes the folder."""
     path = path or new_work_path(spark, "leg-pairs-csv")
-    write_csv(leg_pairs(flights(spark, tables_dir)).select(*PAIR_COLUMNS), path, files=1)
+    write_csv(leg_pairs(flights(spark, tables_dir), parts=1), path)
     return describe_csv_folder(spark, path)
 
 

@@ -190,3 +190,10 @@ def test_the_clean_table_sorts_rows_after_they_moved(spark, sf001):
 
     moved_from = physical(clean_flights(flights(spark, sf001))).split("REPARTITION_BY_COL")
     assert len(moved_from) == 2 and "Sort" not in moved_from[1] and "Exchange" not in moved_from[0].replace("Exchange hashpartitioning(date", "")
+
+
+def test_one_task_reads_each_distinct_pair_once_to_write_all_copies(spark, sf001):
+    few = overnight_copies(spark, sf001, 37)
+    assert legs.leg_pairs(few, parts=1).rdd.glom().map(len).collect() == [37 * 37]
+    after_the_move, before = physical(legs.leg_pairs(few, parts=1)).split("REPARTITION_BY_NUM")
+    assert "Generate explode(sequence(1" in after_the_move and "Generate explode(sequence(1" not in before
