@@ -189,21 +189,27 @@ def leg_pair_counts_by_airline(flights: DataFrame) -> DataFrame:
 
 
 AIRCRAFT_DAY = ["_date", "_tail"]
+#: Order of an aircraft's legs within a day.
+DEPARTURES = ["_dep", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "loaded_at"]
 
 
 def _dated_legs(flights: DataFrame, by: list[str] = AIRCRAFT_DAY) -> DataFrame:
     """Distinct rows with a readable date and a registration, both normalised, partitioned by the columns ``by``.
 
-    Copies agree in every column, so rows that moved by ``by`` are made distinct
-    where they arrive, and what follows needs no further shuffle of rows.
+    Adds the scheduled times as minutes of the day, ``_dep`` and ``_arr``.  Copies
+    agree in every column, so rows that moved by ``by`` are made distinct where they
+    arrive.  One sort, by ``by``, then :data:`DEPARTURES`, then the rest, brings copies
+    together and serves windows over the same columns, so a task holds its rows once.
     """
-    return (
+    legs = (
         flights.withColumn("_date", flight_date("FL_DATE"))
         .withColumn("_tail", clean_tail("TAIL_NUM"))
         .where(F.col("_date").isNotNull() & F.col("_tail").isNotNull())
         .repartition(*by)
-        .distinct()
+        .withColumns({"_dep": clock_minutes("CRS_DEP_TIME"), "_arr": clock_minutes("CRS_ARR_TIME")})
     )
+    copies = Window.partitionBy(*dict.fromkeys([*by, *DEPARTURES, *legs.columns])).orderBy(by[0])
+    return legs.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def leg_connections(flights: DataFrame) -> DataFrame:
@@ -223,8 +229,8 @@ def leg_connections(flights: DataFrame) -> DataFrame:
             "_tail",
             "ORIGIN_AIRPORT_ID",
             "DEST_AIRPORT_ID",
-            clock_minutes("CRS_ARR_TIME").alias("_arr"),
-            clock_minutes("CRS_DEP_TIME").alias("_dep"),
+            "_arr",
+            "_dep",
         )
         .withColumn("_legs", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
         .where("_legs > 1")
@@ -254,12 +260,8 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     The window is partitioned by (date, aircraft), so a partition holds one
     aircraft-day: a handful of legs however large the table grows.
     """
-    legs = _dated_legs(flights).withColumns(
-        {"_dep": clock_minutes("CRS_DEP_TIME"), "_arr": clock_minutes("CRS_ARR_TIME")}
-    )
-    w = Window.partitionBy("_date", "_tail").orderBy(
-        "_dep", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "loaded_at"
-    )
+    legs = _dated_legs(flights)
+    w = Window.partitionBy(*AIRCRAFT_DAY).orderBy(*DEPARTURES)
     return legs.select(
         F.col("_date").alias("FL_DATE"),
         F.col("_tail").alias("TAIL_NUM"),
@@ -276,9 +278,7 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:
     """Legs, scheduled block minutes and airlines per aircraft and day."""
-    legs = _dated_legs(flights).withColumn(
-        "_block", wrap_day_minutes(clock_minutes("CRS_ARR_TIME") - clock_minutes("CRS_DEP_TIME"))
-    )
+    legs = _dated_legs(flights).withColumn("_block", wrap_day_minutes(F.col("_arr") - F.col("_dep")))
     return legs.groupBy(F.col("_tail").alias("TAIL_NUM"), F.col("_date").alias("FL_DATE")).agg(
         F.count(F.lit(1)).alias("legs"),
         F.sum("_block").cast("long").alias("block_minutes"),
@@ -326,12 +326,11 @@ def delay_propagation_by_airport(flights: DataFrame, late_minutes: int = 15) ->
 
     legs = _dated_legs(flights).withColumns(
         {
-            "_dep": clock_minutes("CRS_DEP_TIME"),
             "_in": wrap_signed_minutes(clock_minutes("ARR_TIME") - clock_minutes("CRS_ARR_TIME")),
             "_out": wrap_signed_minutes(clock_minutes("DEP_TIME") - clock_minutes("CRS_DEP_TIME")),
         }
     )
-    w = Window.partitionBy("_date", "_tail").orderBy("_dep", "AIRLINE_ID", "FL_NUM", "ORIGIN_AIRPORT_ID", "loaded_at")
+    w = Window.partitionBy(*AIRCRAFT_DAY).orderBy(*DEPARTURES)
     turns = legs.select(
         "ORIGIN_AIRPORT_ID",
         "_out",

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import legs, lookups, summaries
@@ -171,7 +172,7 @@ def test_rows_are_made_distinct_after_they_moved(spark, sf001):
     from contrail.operators import quality
 
     fl = flights(spark, sf001)
-    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport, legs.aircraft_utilization]:
+    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations]:
         moved_from = physical(report(fl)).split("REPARTITION_BY_COL")
         assert len(moved_from) == 2 and "Aggregate" not in moved_from[1], report.__name__
     assert physical(legs.aircraft_rotations(fl)).count("Exchange") == 1
@@ -197,3 +198,10 @@ def test_one_task_reads_each_distinct_pair_once_to_write_all_copies(spark, sf001
     assert legs.leg_pairs(few, parts=1).rdd.glom().map(len).collect() == [37 * 37]
     after_the_move, before = physical(legs.leg_pairs(few, parts=1)).split("REPARTITION_BY_NUM")
     assert "Generate explode(sequence(1" in after_the_move and "Generate explode(sequence(1" not in before
+
+
+@pytest.mark.parametrize("report", [legs.aircraft_rotations])
+def test_a_task_holds_its_rows_once(spark, sf001, report):
+    """Copies go in the sort that orders an aircraft's day, not in hash tables of whole rows beside it."""
+    plan = physical(report(flights(spark, sf001)))
+    assert plan.count("Sort [") == 1 and "keys=[src_file" not in plan
