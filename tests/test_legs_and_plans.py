@@ -172,7 +172,7 @@ def test_rows_are_made_distinct_after_they_moved(spark, sf001):
     from contrail.operators import quality
 
     fl = flights(spark, sf001)
-    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport]:
+    for report in [quality.dedupe_flights, quality.duplicate_key_report, legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport, legs.aircraft_utilization]:
         moved_from = physical(report(fl)).split("REPARTITION_BY_COL")
         assert len(moved_from) == 2 and "Aggregate" not in moved_from[1], report.__name__
     assert physical(legs.aircraft_rotations(fl)).count("Exchange") == 1
@@ -200,7 +200,7 @@ def test_one_task_reads_each_distinct_pair_once_to_write_all_copies(spark, sf001
     assert "Generate explode(sequence(1" in after_the_move and "Generate explode(sequence(1" not in before
 
 
-@pytest.mark.parametrize("report", [legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport])
+@pytest.mark.parametrize("report", [legs.aircraft_rotations, legs.delay_propagation_by_airport, legs.turnaround_by_airport, legs.aircraft_utilization])
 def test_a_task_holds_its_rows_once(spark, sf001, report):
     """Copies go in the sort that orders an aircraft's day, not in hash tables of whole rows beside it."""
     plan = physical(report(flights(spark, sf001)))
