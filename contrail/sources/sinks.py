@@ -9,6 +9,9 @@ writes use ``errorifexists`` so a job never mixes its files with another run's.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,6 +42,22 @@ READ_OPTIONS = {
 }
 
 
+#: A task keeps a file open in each subfolder it writes to, up to this many; beyond that it sorts its rows by subfolder.
+OPEN_FILES = 64
+
+
+@contextmanager
+def unsorted_subfolders(spark: SparkSession) -> Iterator[None]:
+    """Writes split into few subfolders, such as months, go out as rows come, without a sort of all rows of a task."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, files: int | None = None) -> None:
     """Write ``df`` as CSV with a header into the new folder ``path``.
 
@@ -51,7 +70,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, f
     writer = out.write.mode("errorifexists").options(**WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    with unsorted_subfolders(df.sparkSession):
+        writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

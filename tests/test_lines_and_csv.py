@@ -154,3 +154,17 @@ def test_numbering_never_shuffles_the_lines(spark, scratch_dir):
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_subfolders_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(setting), []
+    writer = type(spark.range(0).write)
+    write = writer.csv
+    monkeypatch.setattr(writer, "csv", lambda self, *a, **k: (seen.append(int(spark.conf.get(setting))), write(self, *a, **k)))
+    df = spark.range(0, 1000, 1, 1).selectExpr("id", "cast(id % 13 as int) as month")
+    sinks.write_csv(df, str(tmp_path / "out"), partition_by=["month"])
+    assert seen == [sinks.OPEN_FILES] and spark.conf.get(setting) == before
+    assert len(sinks.data_files(spark, str(tmp_path / "out"))) == 13
+    back = sinks.read_csv(spark, str(tmp_path / "out"), df.schema)
+    assert sorted(map(tuple, back.collect())) == [(i, i % 13) for i in range(1000)]
