@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from contrail.functions.text import flight_date
-from contrail.operators.quality import latest_per_key
 from contrail.schemas import FLIGHT_TABLE_SCHEMA, LEG_KEY
 from contrail.session import file_system, path_exists
 
@@ -35,10 +35,13 @@ class KeyedTable:
     they agree in that, the one that is greatest in the remaining columns.  So
     the table does not depend on the order of deliveries, and merging one again
     changes nothing.
+
+    A leg's date counts as it is written.  With ``by_date`` the day it means
+    counts, and rows with an unreadable date are left out.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, by_date: bool = False) -> None:
+        self.spark, self.path, self.by_date = spark, path.rstrip("/"), by_date
         self._own: set[tuple[int, str]] = set()
 
     def merge(self, delivery: DataFrame, version: int | None = None) -> int:
@@ -52,20 +55,27 @@ class KeyedTable:
             version = 1 + max((v for kept in versions.values() for v in kept), default=-1)
         columns = [f.name for f in FLIGHT_TABLE_SCHEMA.fields]
         rows = delivery.select(*columns)
+        if self.by_date:
+            rows = rows.where(flight_date("FL_DATE").isNotNull())
         touched = [r[0] for r in rows.select(flight_month().alias("part")).distinct().collect()]
         stored = self._read({part: max((v for v in versions.get(part, []) if v < version), default=None) for part in touched})
-        new = latest_per_key(rows)
-        if stored is None:
-            merged = new.withColumn("change", F.lit(INSERTED))
-        else:
-            # Structs compare field by field, nulls lowest, as latest_per_key ranks rows.
-            rank = lambda side: F.struct(f"{side}.loaded_at", *[f"{side}.{c}" for c in columns if c not in LEG_KEY and c != "loaded_at"])
-            s, n = stored.withColumn("held", F.lit(True)).alias("s"), new.withColumn("held", F.lit(True)).alias("n")
-            both = s.join(n, [F.col(f"s.{k}").eqNullSafe(F.col(f"n.{k}")) for k in LEG_KEY], "full")
-            change = F.when(F.col("n.held").isNull(), F.lit(None)).when(F.col("s.held").isNull(), INSERTED).when(rank("n") > rank("s"), REPLACED).otherwise(UNCHANGED)
-            merged = both.withColumn("change", change).select(
-                *[F.when(F.col("change").isin(INSERTED, REPLACED), F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in columns], "change"
-            )
+        rows = rows.withColumn("delivered", F.lit(True))
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("delivered", F.lit(False)))
+        rows = rows.withColumn("date", flight_date("FL_DATE") if self.by_date else F.col("FL_DATE"))
+        key = ["date", *[k for k in LEG_KEY if k != "FL_DATE"]]
+        # Ranked as by latest_per_key; a stored row stays before an equal one.  Both sides move once, together.
+        rank = ["loaded_at", *[c for c in columns if c not in key and c != "loaded_at"]]
+        leg = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in rank], "delivered")
+        whole = leg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        change = (
+            F.when(~F.max("delivered").over(whole), F.lit(None))
+            .when(~F.col("delivered"), UNCHANGED)
+            .when(F.min("delivered").over(whole), INSERTED)
+            .otherwise(REPLACED)
+        )
+        ranked = rows.repartition(*key).withColumns({"place": F.row_number().over(leg), "change": change})
+        merged = ranked.where("place = 1").select(*columns, "change")
         merged.withColumn("part", flight_month()).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/version={version}")
         self._drop_superseded(versions, version)
         self._own |= {(version, part) for part in touched}

@@ -68,3 +68,14 @@ def test_streams_number_their_versions(spark, tmp_path, sf0001):
         for _ in range(2):
             assert table.merge(of_delivery(rows, name), version=number) == number
     assert rows_of(table.read()) == rows_of(latest_per_key(rows).select(*rows.columns))
+
+
+def test_a_merge_moves_rows_once(spark, tmp_path, sf0001, monkeypatch):
+    rows = flights(spark, sf0001)
+    table, plans = KeyedTable(spark, str(tmp_path / "t")), []
+    writer = type(rows.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, *a, **k: (plans.append(self._df._jdf.queryExecution().executedPlan().toString()), write(self, *a, **k)))
+    for name, _ in deliveries(rows):
+        table.merge(of_delivery(rows, name))
+    assert [plan.count("Exchange") for plan in plans] == [1] * len(plans) and len(plans) > 1
