@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.cleaning import clean_flights
+from contrail.functions.text import flight_date
+from contrail.operators.cleaning import clean_flights, clean_legs
 from contrail.operators.features import late_flag
 from contrail.session import new_work_path, path_exists
 from contrail.sources.keyed_table import KeyedTable
@@ -56,14 +57,17 @@ def publish_late_rates(spark: SparkSession, delivery: DataFrame, name: str, befo
     The figures go to ``delivery=<name>`` in the folder ``published``; those of
     the delivery ``before`` become the previous ones.  Only months that the
     delivery touches are counted again.  A delivery already published is left
-    as it is.
+    as it is.  A table kept ``by_date`` holds each leg once however its date is
+    written, so its rows need not move again.
     """
     target = f"{published.rstrip('/')}/delivery={name}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
     touched = table.months(table.merge(delivery))
     known = F.count("late")
-    new = late_flag(clean_flights(table.read(touched))).groupBy(F.trunc("FL_DATE", "month").alias("month"), "AIRLINE_ID").agg(
+    legs = table.read(touched)
+    clean = clean_legs(legs.withColumn("date", flight_date("FL_DATE"))) if table.by_date else clean_flights(legs)
+    new = late_flag(clean).groupBy(F.trunc("FL_DATE", "month").alias("month"), "AIRLINE_ID").agg(
         F.count(F.lit(1)).alias("legs"), known.alias("known"), F.when(known > 0, F.sum("late") / known).alias("late_rate")
     )
     if before is None:
@@ -79,7 +83,7 @@ def publish_late_rates(spark: SparkSession, delivery: DataFrame, name: str, befo
 def published_late_rates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Publish the late rates after each delivery and return everything published."""
     path = path or new_work_path(spark, "late-rates")
-    rows, table, before = flights(spark, tables_dir), KeyedTable(spark, f"{path}/flights"), None
+    rows, table, before = flights(spark, tables_dir), KeyedTable(spark, f"{path}/flights", by_date=True), None
     for name, _ in deliveries(rows):
         publish_late_rates(spark, of_delivery(rows, name), name, before, table, f"{path}/published")
         before = name

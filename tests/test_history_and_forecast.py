@@ -3,7 +3,8 @@
 import datetime as dt
 
 import frames
-from contrail.operators.cleaning import clean_flights
+from contrail.functions.text import flight_date
+from contrail.operators.cleaning import clean_flights, clean_legs
 from contrail.operators.history import as_of, leg_history
 from contrail.operators.punctuality import late_arrivals_forecast
 from contrail.operators.quality import latest_per_key
@@ -42,8 +43,23 @@ def test_forecast_beats_last_week_and_ignores_what_came(spark, sf001):
     columns = ["DEST_AIRPORT_ID", "FL_DATE", "forecast", "last_week"]
     frames.assert_same_rows(late_arrivals_forecast(changed).select(*columns), frames.spark_rows(found.select(*columns)))
     assert late_arrivals_forecast(clean.limit(0)).isEmpty()
+    clean.unpersist()
 
 
 def test_the_rows_of_a_leg_move_once_for_its_history(spark, sf0001):
     plan = leg_history(flights(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_table_by_date_holds_each_leg_once_however_its_date_is_written(spark, tmp_path):
+    rows = flights(spark, frames.odd_dir())
+    leg = rows.where("FL_DATE like '2015-%'").limit(1)
+    # Made up for the test: the same leg, delivered again with its date written another way.
+    again = leg.withColumn("FL_DATE", F.date_format("FL_DATE", "M/d/yyyy")).withColumn("loaded_at", F.expr("loaded_at + interval 90 days"))
+    rows = rows.unionByName(again).persist()
+    table = KeyedTable(spark, str(tmp_path / "t"), by_date=True)
+    for name, _ in deliveries.deliveries(rows):
+        table.merge(deliveries.of_delivery(rows, name))
+    kept = clean_legs(table.read().withColumn("date", flight_date("FL_DATE")))
+    frames.assert_same_rows(kept, frames.spark_rows(clean_flights(rows)))
+    rows.unpersist()
