@@ -277,12 +277,25 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
 
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:
-    """Legs, scheduled block minutes and airlines per aircraft and day."""
-    legs = _dated_legs(flights).withColumn("_block", wrap_day_minutes(F.col("_arr") - F.col("_dep")))
-    return legs.groupBy(F.col("_tail").alias("TAIL_NUM"), F.col("_date").alias("FL_DATE")).agg(
-        F.count(F.lit(1)).alias("legs"),
-        F.sum("_block").cast("long").alias("block_minutes"),
-        F.countDistinct("AIRLINE_ID").alias("airlines"),
+    """Legs, scheduled block minutes and airlines per aircraft and day.
+
+    The rows of an aircraft-day already lie together in order, so each is summed up
+    where it lies and no table of all aircraft-days is built in memory.
+    """
+    day = Window.partitionBy(*AIRCRAFT_DAY)
+    block = wrap_day_minutes(F.col("_arr") - F.col("_dep"))
+    return (
+        _dated_legs(flights)
+        .select(
+            F.col("_tail").alias("TAIL_NUM"),
+            F.col("_date").alias("FL_DATE"),
+            F.count(F.lit(1)).over(day).alias("legs"),
+            F.sum(block).over(day).cast("long").alias("block_minutes"),
+            F.size(F.collect_set("AIRLINE_ID").over(day)).cast("long").alias("airlines"),
+            F.row_number().over(day.orderBy(*DEPARTURES)).alias("_leg"),
+        )
+        .where("_leg = 1")
+        .drop("_leg")
     )
 
 

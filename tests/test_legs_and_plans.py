@@ -205,3 +205,17 @@ def test_a_task_holds_its_rows_once(spark, sf001, report):
     """Copies go in the sort that orders an aircraft's day, not in hash tables of whole rows beside it."""
     plan = physical(report(flights(spark, sf001)))
     assert plan.count("Sort [") == 1 and "keys=[src_file" not in plan
+
+
+def test_utilization_builds_no_table_of_aircraft_days(spark, sf001):
+    """The sorted rows of an aircraft-day are summed up where they lie, without hash tables beside the sort."""
+    assert "Aggregate" not in physical(legs.aircraft_utilization(flights(spark, sf001)))
+
+
+def test_utilization_of_copies_and_missing_times(spark, sf001):
+    """Flight rows altered for the test: two airlines fly one aircraft, a row is delivered twice, a time is missing."""
+    leg = flights(spark, sf001).where("TAIL_NUM is not null and TAIL_NUM != ''").limit(1).drop("FL_DATE", "TAIL_NUM", "AIRLINE_ID", "CRS_DEP_TIME", "CRS_ARR_TIME")
+    rows = [("2015-04-06", "N1", 10, 800, 930), ("2015-04-06", "N1", 10, 800, 930), ("4/6/2015", " n1", 11, 2330, 30), ("2015-04-06", "N1", 11, None, 30), ("2015-04-07", "N1", 11, None, 30)]
+    made = leg.crossJoin(spark.createDataFrame(rows, "FL_DATE string, TAIL_NUM string, AIRLINE_ID int, CRS_DEP_TIME int, CRS_ARR_TIME int"))
+    got = sorted((r.TAIL_NUM, str(r.FL_DATE), r.legs, r.block_minutes, r.airlines) for r in legs.aircraft_utilization(made).collect())
+    assert got == [("N1", "2015-04-06", 3, 150, 2), ("N1", "2015-04-07", 1, None, 1)]
