@@ -19,7 +19,7 @@ they would otherwise form the largest key group of all (cancelled legs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -55,11 +55,16 @@ def _with_hours(flights: DataFrame) -> DataFrame:
     return legs
 
 
+def _number(legs: DataFrame) -> Column:
+    """How many legs the rows of a group stand for: ``_legs`` each in :func:`collapsed_legs`, else one."""
+    return F.sum("_legs") if "_legs" in legs.columns else F.count(F.lit(1))
+
+
 def _arriving(legs: DataFrame) -> DataFrame:
     return (
         legs.where(F.col("CRS_Arr_Time_f").isNotNull())
         .groupBy(*PAIR_KEYS, "DEST_AIRPORT_ID", "CRS_Arr_Time_f")
-        .agg(F.count(F.lit(1)).alias("n_first"))
+        .agg(_number(legs).alias("n_first"))
     )
 
 
@@ -67,7 +72,7 @@ def _departing(legs: DataFrame) -> DataFrame:
     return (
         legs.where(F.col("CRS_Dep_Time_f").isNotNull())
         .groupBy(*PAIR_KEYS, "ORIGIN_AIRPORT_ID", "CRS_Dep_Time_f")
-        .agg(F.count(F.lit(1)).alias("n_second"))
+        .agg(_number(legs).alias("n_second"))
     )
 
 
@@ -81,12 +86,25 @@ def pair_groups(flights: DataFrame) -> DataFrame:
     return _join_sides(first, second)
 
 
+def collapsed_legs(flights: DataFrame) -> DataFrame:
+    """Distinct legs that can pair, by what pairing reads of them, with their number ``_legs``.
+
+    They are partitioned by the pair keys: once cached, both sides of
+    :func:`pair_sides` and their joins are worked out where the legs lie.
+    Copies are counted before any row moves, so a much repeated leg fills no task.
+    """
+    values = ["ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID", "CRS_Arr_Time_f", "CRS_Dep_Time_f"]
+    legs = _with_hours(flights).groupBy(*PAIR_KEYS, *values).agg(F.count(F.lit(1)).alias("_legs"))
+    return legs.repartition(*PAIR_KEYS)
+
+
 def pair_sides(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct arriving-leg and departing-leg join values, each with its multiplicity.
 
     The arriving side carries ``n_first`` rows per (keys, destination,
     scheduled arrival hours), the departing side ``n_second`` per (keys,
     origin, scheduled departure hours); both are partial aggregations.
+    Takes flights or :func:`collapsed_legs`.
     """
     hours = _with_hours(legs)
     return _arriving(hours), _departing(hours)

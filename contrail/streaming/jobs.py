@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators.features import flight_features, late_flag
-from contrail.operators.legs import PAIR_COLUMNS, expand_copies, join_pair_sides, pair_sides
+from contrail.operators.legs import PAIR_COLUMNS, collapsed_legs, expand_copies, join_pair_sides, pair_sides
 from contrail.schemas import FLIGHT_TABLE_COLUMNS, FLIGHT_TABLE_SCHEMA
 from contrail.session import file_system, path_exists
 from contrail.sources.flight_csv import quarantine_lines
@@ -187,6 +187,7 @@ def stream_leg_pairs(
     batch, the distinct arriving and departing join values with their
     multiplicities (``legs_table/arriving`` and ``legs_table/departing``, one
     partition per batch), so history is joined without being re-aggregated.
+    The new legs move once to where they pair, and only history moves to them.
     The new sides are added after the batch's pairs are written; a replayed
     batch overwrites all three of its partitions.
     """
@@ -200,11 +201,8 @@ def stream_leg_pairs(
         return _read_parts(spark_, path, like.schema).where(F.col("batch") < batch_id).drop("batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        legs = batch.select(
-            "DAY_OF_WEEK", "AIRLINE_ID", "TAIL_NUM", "FL_NUM", "ORIGIN_AIRPORT_ID", "DEST_AIRPORT_ID",
-            "CRS_ARR_TIME", "CRS_DEP_TIME",
-        )
-        new_arr, new_dep = (side.persist() for side in pair_sides(legs))
+        legs = collapsed_legs(batch).persist()
+        new_arr, new_dep = pair_sides(legs)
         groups = join_pair_sides(new_arr, new_dep)
         old_arr, old_dep = history(arriving_path, batch_id, new_arr), history(departing_path, batch_id, new_dep)
         if old_arr is not None:
@@ -215,8 +213,7 @@ def stream_leg_pairs(
         overwrite_batch(pairs, paths.output, batch_id)
         overwrite_batch(new_arr, arriving_path, batch_id)
         overwrite_batch(new_dep, departing_path, batch_id)
-        new_arr.unpersist()
-        new_dep.unpersist()
+        legs.unpersist()
 
     writer = flight_stream(spark, paths).writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

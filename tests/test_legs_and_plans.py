@@ -219,3 +219,20 @@ def test_utilization_of_copies_and_missing_times(spark, sf001):
     made = leg.crossJoin(spark.createDataFrame(rows, "FL_DATE string, TAIL_NUM string, AIRLINE_ID int, CRS_DEP_TIME int, CRS_ARR_TIME int"))
     got = sorted((r.TAIL_NUM, str(r.FL_DATE), r.legs, r.block_minutes, r.airlines) for r in legs.aircraft_utilization(made).collect())
     assert got == [("N1", "2015-04-06", 3, 150, 2), ("N1", "2015-04-07", 1, None, 1)]
+
+
+def test_cached_legs_pair_where_they_lie(spark, sf001):
+    """Both sides and their join need no further shuffle once the collapsed legs are cached."""
+    fl = flights(spark, sf001)
+    copies = fl.unionByName(fl.limit(500))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    collapsed = legs.collapsed_legs(copies).persist()
+    try:
+        pairs = legs.join_pair_sides(*legs.pair_sides(collapsed))
+        want = legs.pair_groups(copies)
+        assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want.collect()))
+        above_the_cache = physical(pairs).split("== Initial Plan ==")[0].split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+    finally:
+        collapsed.unpersist()
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
